@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authlens.functions.lines import is_incomplete, line_tokens, token
+from authlens.functions.lines import clean_line, is_incomplete, line_tokens, token
 from authlens.schema import EVENT_FIELDS
 
 INCOMPLETE = "incomplete"
@@ -20,6 +20,11 @@ MALFORMED = "malformed"
 KEPT = "kept"
 
 
+def clean_line_expr(line_col: str = "line"):
+    """The cleaned line text (trailing carriage return and commas removed)."""
+    return clean_line(line_col)
+
+
 def drop_incomplete(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Keep the lines with no ``?`` anywhere, unchanged, repeats included."""
     return lines.where(~is_incomplete(line_col))

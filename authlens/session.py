@@ -50,3 +50,16 @@ def _join(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under a fresh shared folder and return it read back.
+
+    Cuts lineage: later reads (and retries after a lost executor) start
+    from the durable files instead of recomputing the plan.  One pass, in
+    columnar form, unlike an RDD checkpoint which recomputes its input.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
