@@ -60,8 +60,15 @@ def parse_events(
             .when(F.size(toks) >= min_fields, F.lit(True))
             .otherwise(F.raise_error(F.concat(F.lit("malformed log line: "), raw)).cast("boolean"))
         )
-    parsed = lines.where(keep).select(toks.alias("_tokens"))
-    return parsed.select(*[token("_tokens", i).alias(n) for i, n in enumerate(EVENT_FIELDS)])
+    parsed = lines.where(keep).select(F.col(line_col).alias("_line"), toks.alias("_tokens"))
+    fields = [token("_tokens", i).alias(n) for i, n in enumerate(EVENT_FIELDS)]
+    if min_fields >= 2:
+        # With two or more tokens the first one is the raw text before the
+        # first comma (cleaning only trims the end).  Binding it this way
+        # keeps filters on time cheap when Catalyst pushes them below
+        # this projection and repeats the expression for every reference.
+        fields[0] = F.substring_index("_line", ",", 1).alias(EVENT_FIELDS[0])
+    return parsed.select(*fields)
 
 
 def classify_lines(lines: DataFrame, min_fields: int = 9, line_col: str = "line") -> DataFrame:
