@@ -12,7 +12,7 @@ iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from authlens.session import materialize
@@ -133,9 +133,13 @@ def pagerank(
             ).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        nxt = materialize(nxt, "pagerank")
-        delta = nxt.select(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = nxt.drop("_old")
+        obs = Observation()
+        nxt = materialize(
+            nxt.observe(obs, F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta")).drop("_old"),
+            "pagerank",
+        )
+        delta = obs.get["delta"]
+        ranks = nxt
         if delta is None or delta < tol:
             break
     return ranks.select("node", "rank")

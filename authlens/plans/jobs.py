@@ -150,7 +150,7 @@ def _write_sweep_samples(
     keys = [*by, *TAGS]
     order = [F.col("count").desc(), F.col("entity"), F.col("pair")]
     for kind, df, kind_order in (("counts", counts, order), ("nodes", nodes, [F.col("node")])):
-        capped = sinks.cap_rows(df, ROWS_PER_RELATION, kind_order, by=keys)
+        capped = sinks.cap_rows(df, ROWS_PER_RELATION, kind_order, by=keys).repartition(*folders)
         sinks.write_relations(capped, f"{root}/{kind}", keys=folders, rows=None)
 
 
