@@ -2,8 +2,8 @@
 
 The event side is always aggregated down to its join key before the
 join, so the join moves one row per key instead of one per event, and a
-hot account or host cannot skew it.  Reference tables grow with the
-domain, so no side is broadcast by hand; adaptive execution broadcasts a
+hot account or host cannot skew it.  The inventory, directory and mark
+tables grow with the domain, so no side is broadcast by hand; adaptive execution broadcasts a
 side at run time only when its measured size is under the session's
 broadcast threshold.
 """

@@ -66,7 +66,7 @@ def parse_events(
         # With two or more tokens the first one is the raw text before the
         # first comma (cleaning only trims the end).  Binding it this way
         # keeps filters on time cheap when Catalyst pushes them below
-        # this projection and repeats the expression for every reference.
+        # this projection and repeats the expression for every use of time.
         fields[0] = F.substring_index("_line", ",", 1).alias(EVENT_FIELDS[0])
     return parsed.select(*fields)
 

@@ -4,7 +4,7 @@ Two window rules are offered:
 
 * ``half_open`` (default): ``[b, b+w)`` with ``b = floor(t/w)*w``; every
   event with an integer time lands in exactly one window.
-* ``strict``: the original rule, kept for parity.  The horizon ``m`` is
+* ``strict``: a compatibility rule for existing reports.  The horizon ``m`` is
   the greatest integer time *text* (so ``"9"`` beats ``"12"``); windows
   are the open intervals ``(b, b+w)`` for ``b = 0, w, 2w, ...`` while
   ``b + w < m``.  Events at a window edge, at or below 0, or past the

@@ -42,7 +42,7 @@ keys AS (
   WHERE len(t) >= 4
 )"""
 
-# Strict windows of the original rule as a range join to the window grid.
+# Strict windows as a range join to the window grid.
 STRICT_WINDOWS_CTE = """
 horizon AS (
   SELECT CAST(max(time) AS BIGINT) AS m FROM ievents

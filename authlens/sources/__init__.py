@@ -1,4 +1,4 @@
-"""Reading the log and its reference tables, and writing results."""
+"""Reading the log and the tables around it, and writing results."""
 
 from authlens.sources.tables import read_lines, read_table, read_text_log
 from authlens.sources.sinks import (

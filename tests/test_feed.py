@@ -13,6 +13,7 @@ from tests.frames import duck
 COLS = feed.FEED_COLUMNS
 
 
+# Made-up collector records for the test.
 def _row(eid, t, status, recv, collector="relay-a", src_host="C1", auth="Kerberos"):
     return (eid, t, "U1@DOM1", "U1@DOM1", src_host, "C2", auth, "Network", "LogOn", status, collector, recv)
 

@@ -8,6 +8,7 @@ from authlens.plans import graphs
 from tests.conftest import sf_dir
 
 
+# Host names in these graphs are made up for the test.
 def _edges(spark, pairs):
     return spark.createDataFrame(pairs, "src string, dst string")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from authlens.operators import access as acc
 from authlens.operators import ingest, relations, reports, sweep, windows
 
+# Made-up log lines for the test (accounts, hosts and times are invented).
 GOLDEN = [
     "1,U1@DOM1,U1@DOM1,C1,C2,Kerberos,Network,LogOn,Success",
     "2,U1@DOM1,U1@DOM1,C1,C2,Kerberos,Network,LogOn,Success",
