@@ -102,12 +102,15 @@ def pagerank(
     a: str = "src",
     b: str = "dst",
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 200,
+    tol: float | None = None,
+    max_iter: int = 300,
 ) -> DataFrame:
     """``node, rank``: PageRank with dangling mass spread evenly; ranks sum to 1.
 
-    Power iteration until the total absolute change is under ``tol``.
+    Power iteration until the total absolute change is under ``tol``,
+    by default ``1e-6 / N``.  The remaining error is then below about
+    ``6 * tol`` in total, which keeps even the smallest rank (at least
+    ``0.15 / N``) within 4e-5 of its value, relatively.
     """
     e = edges.select(F.col(a).alias("src"), F.col(b).alias("dst")).distinct()
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
@@ -117,30 +120,38 @@ def pagerank(
     n = graph.count()
     if n == 0:
         return graph.select("node", F.lit(0.0).alias("rank")).limit(0)
-    ranks = materialize(graph.select("node", "deg", F.lit(1.0 / n).alias("rank")), "pagerank")
+    if tol is None:
+        tol = 1e-6 / n
+    dangling_mass = F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling")
+    obs = Observation()
+    ranks = materialize(
+        graph.select("node", "deg", F.lit(1.0 / n).alias("rank")).observe(obs, dangling_mass), "pagerank"
+    )
+    dangling = obs.get["dangling"] or 0.0
     for _ in range(max_iter):
         share = ranks.where(F.col("deg") > 0).select(
             F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("_share")
         )
         contrib = e.join(share, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("_share").alias("_in"))
-        dangling = ranks.where(F.col("deg") == 0).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        base = (1.0 - damping) / n + damping * dangling / n
         nxt = ranks.join(contrib, "node", "left").select(
             "node",
             "deg",
-            (
-                F.lit((1.0 - damping) / n)
-                + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))
-            ).alias("rank"),
+            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
+        # One pass per iteration: the write also reports the change and
+        # the next iteration's dangling mass.
         obs = Observation()
-        nxt = materialize(
-            nxt.observe(obs, F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta")).drop("_old"),
+        ranks = materialize(
+            nxt.observe(obs, F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"), dangling_mass).drop(
+                "_old"
+            ),
             "pagerank",
         )
-        delta = obs.get["delta"]
-        ranks = nxt
-        if delta is None or delta < tol:
+        stats = obs.get
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] is None or stats["delta"] < tol:
             break
     return ranks.select("node", "rank")
 
