@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from authlens.functions.keys import access_key
 from authlens.functions.windows import check_width, tumbling_start
 from authlens.operators.windows import with_tick
+from authlens.session import materialize
 from authlens.sources.sinks import cap_rows
 
 
@@ -181,12 +182,15 @@ def account_sessions(events: DataFrame, gap: int = 1800, chunk: int = 86_400) ->
     """
     g, c = check_width(gap, "gap") if gap > 0 else 0, check_width(chunk, "chunk")
     ev = with_tick(events).select(F.col("src_user").alias("account"), F.col("_t").alias("t"), "dst_host")
-    per_dst = ev.groupBy("account", "t", "dst_host").agg(F.count(F.lit(1)).alias("n"))
+    # Every later step reads this reduced table, written once: the log is scanned once.
+    per_dst = materialize(
+        ev.groupBy("account", "t", "dst_host").agg(F.count(F.lit(1)).alias("n")), "session_ticks"
+    )
     ticks = per_dst.groupBy("account", "t").agg(F.sum("n").alias("n")).withColumn(
         "blk", F.floor(F.col("t") / c)
     )
     in_blk = Window.partitionBy("account", "blk").orderBy("t")
-    ticks = ticks.withColumn("_prev", F.lag("t").over(in_blk))
+    ticks = materialize(ticks.withColumn("_prev", F.lag("t").over(in_blk)), "session_ticks")
     blocks = ticks.groupBy("account", "blk").agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
     across = Window.partitionBy("account").orderBy("blk")
     blocks = blocks.withColumn("_prev_last", F.lag("_last").over(across))

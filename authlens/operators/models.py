@@ -103,30 +103,39 @@ def behaviour_anomalies(
     the window score is the share of novel aspects over all events.
     """
     w = check_width(width)
-    ev = events.withColumn("t", integer_time("time")).where(F.col("t").isNotNull()).select(
-        F.col("src_user").alias("account"), "t", "dst_host", "auth_type",
+    ev = events.withColumn("t", integer_time("time")).where(F.col("t").isNotNull())
+    # Reduce the events once to (account, window, baseline?, host, auth type,
+    # hour) counts; the baseline sets and the scored rows all come from it.
+    keyed = ev.select(
+        F.col("src_user").alias("account"),
+        tumbling_start("t", w).alias("window_start"),
+        (F.col("t") < baseline_ticks).alias("_base"),
+        "dst_host",
+        "auth_type",
         F.floor(F.pmod("t", F.lit(DAY)) / HOUR).alias("hour"),
     )
-    base = ev.where(F.col("t") < baseline_ticks)
-    later = ev.where(F.col("t") >= baseline_ticks).withColumn("window_start", tumbling_start("t", w))
-    flagged = later
+    reduced = materialize(
+        keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n")), "behaviour_counts"
+    )
+    base = reduced.where(F.col("_base"))
+    flagged = reduced.where(~F.col("_base"))
     for col, flag in (("dst_host", "_new_host"), ("auth_type", "_new_auth"), ("hour", "_new_hour")):
         seen = base.select("account", col).distinct().withColumn(flag, F.lit(0))
         flagged = flagged.join(seen, ["account", col], "left").fillna(1, [flag])
     known = base.select("account").distinct().withColumn("_known", F.lit(True))
     flagged = flagged.join(known, "account", "left")
     agg = flagged.groupBy("account", "window_start").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum("_new_host").alias("new_hosts"),
-        F.sum("_new_auth").alias("new_auth_types"),
-        F.sum("_new_hour").alias("new_hours"),
+        F.sum("_n").alias("events"),
+        F.sum(F.col("_new_host") * F.col("_n")).alias("new_hosts"),
+        F.sum(F.col("_new_auth") * F.col("_n")).alias("new_auth_types"),
+        F.sum(F.col("_new_hour") * F.col("_n")).alias("new_hours"),
         F.max(F.coalesce("_known", F.lit(False))).alias("has_baseline"),
     )
     return agg.select(
         "account",
         "window_start",
         (F.col("window_start") + w).alias("window_end"),
-        "events",
+        F.col("events").cast("long"),
         F.col("new_hosts").cast("long"),
         F.col("new_auth_types").cast("long"),
         F.col("new_hours").cast("long"),
