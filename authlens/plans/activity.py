@@ -8,8 +8,12 @@ after half an hour idle; a failure burst is 20 failures in one window.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from authlens.functions.windows import tumbling_start
 from authlens.operators import activity, enrich
+from authlens.operators.relations import pair_counts
+from authlens.operators.windows import with_tick
 from authlens.plans.core import events_of
 from authlens.plans.sql import EVENTS_CTE
 from authlens.sources.tables import read_table
@@ -233,3 +237,40 @@ SELECT tactic, count(*)::BIGINT AS marks, count(*) FILTER (WHERE n > 0)::BIGINT
          AS matched_events,
        count(DISTINCT src_user)::BIGINT AS accounts
 FROM m GROUP BY tactic"""
+
+
+def windowed_outcome_counts(spark: SparkSession, data_dir: str, width: int = HOUR) -> DataFrame:
+    """Events per account, half-open window and ``orientation-status`` outcome.
+
+    The account-outcome graph of the per-account reports, cut into time
+    windows, so a change in an account's logon outcomes shows up when it
+    happens.
+    """
+    ev = with_tick(events_of(spark, data_dir)).withColumn("window_start", tumbling_start("_t", width))
+    counts = pair_counts(ev, "src_user", "orientation", "status", by=["window_start"], names=("account", "outcome"))
+    return counts.select(
+        "account", "window_start", (counts["window_start"] + width).alias("window_end"), "outcome", "count"
+    )
+
+
+WINDOWED_OUTCOME_COUNTS_SQL = f"""WITH {EVENTS_CTE}
+SELECT src_user AS account, {_WINDOW.format(w=HOUR)} AS window_start, {_WINDOW.format(w=HOUR)} + {HOUR} AS window_end,
+       orientation || '-' || status AS outcome, count(*)::BIGINT AS count
+FROM ievents GROUP BY ALL"""
+
+
+def host_pair_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each host-to-host connection first and last appears, and how often.
+
+    A connection that first appears late in the log is a new lateral path
+    worth a look.
+    """
+    ev = with_tick(events_of(spark, data_dir))
+    return ev.groupBy("src_host", "dst_host").agg(
+        F.min("_t").alias("first_time"), F.max("_t").alias("last_time"), F.count(F.lit(1)).alias("events")
+    )
+
+
+HOST_PAIR_FIRST_SEEN_SQL = f"""WITH {EVENTS_CTE}
+SELECT src_host, dst_host, min(t) AS first_time, max(t) AS last_time, count(*)::BIGINT AS events
+FROM ievents GROUP BY 1, 2"""
