@@ -81,7 +81,9 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> Da
     nodes = e.select(F.col("hi").alias("node")).unionByName(e.select(F.col("lo").alias("node")))
     for _ in range(MAX_ROUNDS):
         nxt = materialize(_small_star(_large_star(e)), "components")
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct, so one full outer join finds any difference.
+        diff = e.withColumn("_old", F.lit(True)).join(nxt.withColumn("_new", F.lit(True)), ["hi", "lo"], "full")
+        changed = diff.where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count()
         e = nxt
         if changed == 0:
             break
