@@ -17,6 +17,8 @@ BLOCK_BYTES = 1 << 20
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
+_LETTERS = _FOLD.copy()  # as above, with every other ASCII sign as a gap too
+_LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -64,12 +66,18 @@ class Words:
     hash: np.ndarray
     bounds: np.ndarray  # words bounds[i]:bounds[i + 1] belong to text i
     offset: np.ndarray  # byte where text i starts in the buffer
+    total: np.ndarray  # running sum that hashes are taken from
 
+    def head(self, size: int) -> np.ndarray:
+        """Hash of each word's first ``size`` bytes, told apart by ``size``."""
+        stop = np.minimum(self.start + size, self.end)
+        return mix((self.total[stop - 1] - self.total[self.start - 1]) * _DOWN[self.start] + np.uint64(size))
 
-def split_words(raw: list[bytes]) -> Words:
-    """Find and hash the words of each text in ``raw``."""
+
+def split_words(raw: list[bytes], signs: bool = True) -> Words:
+    """Find and hash the words of each text in ``raw``; without ``signs``, ASCII signs part words too."""
     global _UP, _DOWN
-    buffer = _FOLD[np.frombuffer(b" " + b" ".join(raw) + b" ", dtype=np.uint8)]
+    buffer = (_FOLD if signs else _LETTERS)[np.frombuffer(b" " + b" ".join(raw) + b" ", dtype=np.uint8)]
     if len(_UP) <= len(buffer):
         size = max(len(buffer) + 1, BLOCK_BYTES * 5 // 4)
         _UP = _powers(_BASE, size)
@@ -81,7 +89,7 @@ def split_words(raw: list[bytes]) -> Words:
     code = mix((total[end - 1] - total[start - 1]) * _DOWN[start])
     lengths = np.fromiter((len(x) + 1 for x in raw), dtype=np.int64, count=len(raw))
     offset = np.concatenate([[1], 1 + np.cumsum(lengths)])
-    return Words(buffer, start, end, code, np.searchsorted(start, offset), offset[:-1])
+    return Words(buffer, start, end, code, np.searchsorted(start, offset), offset[:-1], total)
 
 
 _STEP = np.array([pow(0xA24BAED4963EE407, k + 1, 1 << 64) | 1 for k in range(64)], dtype=np.uint64)
