@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from authlens.session import materialize
+from authlens.session import Steps, materialize
 
 MAX_ROUNDS = 100
 
@@ -44,10 +44,10 @@ def _both_ways(e: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, steps: Steps) -> DataFrame:
     """Link every larger neighbour of ``u`` to the least node of ``u``'s neighbourhood."""
     nb = _both_ways(e)
-    m = nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = steps.write(nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (
         nb.where(F.col("v") > F.col("u"))
         .join(m, "u")
@@ -56,46 +56,46 @@ def _large_star(e: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, steps: Steps) -> DataFrame:
     """Link ``u`` and its smaller neighbours to the least of them."""
-    nb = _both_ways(e).where(F.col("v") < F.col("u"))
-    m = nb.groupBy("u").agg(F.min("v").alias("m"))
-    linked = nb.join(m, "u")
-    return (
-        linked.select(F.col("v").alias("x"), "m")
-        .unionByName(linked.select(F.col("u").alias("x"), "m"))
-        .where(F.col("x") != F.col("m"))
-        .select(F.col("x").alias("hi"), F.col("m").alias("lo"))
-        .distinct()
-    )
+    m = steps.write(e.groupBy("hi").agg(F.min("lo").alias("m")))
+    linked = e.join(m, "hi").select(F.explode(F.array("hi", "lo")).alias("x"), "m")
+    return linked.where(F.col("x") != F.col("m")).select(F.col("x").alias("hi"), F.col("m").alias("lo")).distinct()
 
 
-def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
-    """``node, component, size`` for every node on a non-loop edge; component = least node text.
+def component_labels(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
+    """``node, component`` for every node on a non-loop edge; component = least node.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     turn every component into a star around its least node in
-    O(log^2 n) rounds.
+    O(log^2 n) rounds.  The least neighbours are written before they are
+    joined back, so both sides of each join arrive through a shuffle of
+    their own and adaptive execution can split a hub's rows over tasks.
     """
-    e = materialize(_canonical(edges, a, b), "components")
-    nodes = e.select(F.col("hi").alias("node")).unionByName(e.select(F.col("lo").alias("node")))
+    steps = Steps(edges.sparkSession, "components")
+    last = None
+    e = _canonical(edges, a, b)
     for _ in range(MAX_ROUNDS):
-        nxt = materialize(_small_star(_large_star(e)), "components")
-        # Both edge sets are distinct, so one full outer join finds any difference.
-        diff = e.withColumn("_old", F.lit(True)).join(nxt.withColumn("_new", F.lit(True)), ["hi", "lo"], "full")
-        changed = diff.where(F.col("_old").isNull() | F.col("_new").isNull()).limit(1).count()
-        e = nxt
-        if changed == 0:
+        seen = Observation()
+        mark = F.pmod(F.xxhash64("hi", "lo"), F.lit((1 << 31) - 1))
+        e = steps.write(e.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(mark).alias("mark")))
+        steps.drop_older()
+        if seen.get == last:
             break
+        last = seen.get
+        e = _small_star(steps.write(_large_star(e, steps)), steps)
     else:
         raise RuntimeError("connected components did not converge")
-    parent = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
-    labelled = (
-        nodes.distinct()
-        .join(parent, "node", "left")
-        .select("node", F.coalesce("component", "node").alias("component"))
+    # Every edge now leads to the least node of its component.
+    return e.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+        e.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+
+
+def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
+    """``node, component, size``: :func:`component_labels` with each component's number of nodes."""
+    labelled = component_labels(edges, a, b)
+    sizes = materialize(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component_sizes")
     return labelled.join(sizes, "component").select("node", "component", "size")
 
 

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,14 +52,35 @@ def _join(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
-def materialize(df, name: str):
+class Steps:
+    """Results of an iterative job's steps, written to the shared folder and read back.
+
+    ``drop_older`` deletes what this job wrote before its latest result, so
+    disk use stays at one step's size.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.made = spark, name, []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = scratch_dir(self.spark, self.name)
+        df.write.parquet(path)
+        self.made.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_older(self) -> None:
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for path in self.made[:-1]:
+            old = jvm.org.apache.hadoop.fs.Path(path)
+            old.getFileSystem(conf).delete(old, True)
+        self.made = self.made[-1:]
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under a fresh shared folder and return it read back.
 
     Cuts lineage: later reads (and retries after a lost executor) start
     from the durable files instead of recomputing the plan.  One pass, in
     columnar form, unlike an RDD checkpoint which recomputes its input.
     """
-    spark = df.sparkSession
-    path = scratch_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return Steps(df.sparkSession, name).write(df)
