@@ -7,13 +7,14 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 PIECE_BYTES = 1 << 20
 
 
-def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: int, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` where its texts add up to about ``limit`` bytes; one longer text stays whole."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     first, size = 0, 0
@@ -42,16 +43,16 @@ def map_texts(
     made = T._parse_datatype_string(fields)
     schema = T.StructType([docs.schema[c] for c in keep] + made.fields)
     kinds = [to_arrow_type(f.dataType) for f in made.fields]
-    names = schema.fieldNames()
+    names, last = schema.fieldNames(), len(keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, text):
-                rows, columns = kernel(part.column(text).to_pylist())
-                kept = [part.column(c) for c in keep]
+            for part in pieces(batch, last):
+                rows, columns = kernel(part.column(last).to_pylist())
+                kept = [part.column(c) for c in range(last)]
                 if rows is not None:
                     kept = [c.take(pa.array(rows, type=pa.int64())) for c in kept]
                 new = [pa.array(c, type=k) for c, k in zip(columns, kinds)]
                 yield pa.RecordBatch.from_arrays([*kept, *new], names=names)
 
-    return docs.select(*keep, text).mapInArrow(run, schema)
+    return docs.select(*keep, F.col(text).cast("string").alias("_text")).mapInArrow(run, schema)

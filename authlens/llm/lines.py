@@ -14,7 +14,8 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authlens.operators.graph import connected_components
+from authlens.llm.columns import once
+from authlens.operators.graph import component_labels
 from authlens.session import materialize
 
 SHINGLE = 12
@@ -29,11 +30,6 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text", F.isnull("text"))
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once a row, also where ``use`` refers to it in a loop."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _shingles(line: str) -> Column:
     """Hashes of the shingles of the line in column ``line``."""
 
@@ -41,7 +37,7 @@ def _shingles(line: str) -> Column:
         near = lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
         return F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.xxhash64(F.substring(near(i), 1, SHINGLE)))
 
-    return _once(F.split(F.lower(line), " "), hashes)
+    return once(F.split(F.lower(line), " "), hashes)
 
 
 def line_links(lines: DataFrame) -> DataFrame:
@@ -80,7 +76,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -
     split = split.where(F.length("line") >= min_characters).withColumn("node", F.xxhash64(F.lower("line")))
     lines = split.groupBy("node").agg(F.first("line").alias("line"))
     links = materialize(line_links(lines), "line_links")
-    groups = connected_components(links, "a", "b").select("node", "component")
+    groups = component_labels(links, "a", "b")
     place = F.struct("doc_id", "_row", "pos").alias("place")
     placed = split.select("node", place).join(groups, "node", "left")
     placed = materialize(placed.select(F.coalesce("component", "node").alias("group"), "place"), "line_places")
@@ -97,7 +93,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -
         .withColumn(
             "text",
             F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-                _once(parts, lambda all_: F.array_join(F.transform(stay(all_), lambda i: F.get(all_, i)), "\n"))
+                once(parts, lambda all_: F.array_join(F.transform(stay(all_), lambda i: F.get(all_, i)), "\n"))
             ),
         )
         .drop("_row", "_gone")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from authlens.llm.batches import map_texts
 from authlens.llm.words import mix, shingles, split_words
-from authlens.operators.graph import connected_components
+from authlens.operators.graph import component_labels
 from authlens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         least, ["node", "id_a", "id_b"], "left_semi"
     )
     classes = materialize(classes.dropDuplicates(["node", "id_a", "id_b"]).select("node", "bands", "odd"), "class_sketches")
-    found = connected_components(similar_pairs(docs, classes), "a", "b").select("node", "component")
+    found = component_labels(similar_pairs(docs, classes), "a", "b")
     labelled = materialize(least.join(found, "node", "left"), "class_components")
     component = F.coalesce("component", "node", "doc_id")
     return (

@@ -223,7 +223,7 @@ def pack_documents(
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     pieces = map_texts(
-        docs.select("doc_id", F.col("text").cast("string").alias("text")),
+        docs,
         lambda texts: cut_pieces(texts, spec.value, size, end_id),
         "piece int, start long, length long, ids_crc32 long",
     )

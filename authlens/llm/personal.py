@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from authlens.llm.batches import map_texts
 
@@ -297,7 +296,7 @@ def personal_data(docs: DataFrame, labelled: str = LABELLED) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(train(labelled))
     return map_texts(
-        docs.select("doc_id", F.col("text").cast("string").alias("text")),
+        docs,
         lambda texts: (None, find_personal_data(texts, sent.value)),
         "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string",
     )

@@ -134,7 +134,7 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = 512
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     counted = map_texts(
-        docs.select("doc_id", F.col("text").cast("string").alias("text")),
+        docs,
         lambda texts: (
             None,
             [
