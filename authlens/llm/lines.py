@@ -30,23 +30,25 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text", F.isnull("text"))
 
 
-def _shingles(line: str) -> Column:
-    """Hashes of the shingles of the line in column ``line``."""
+def _shingle(words: str, i: str) -> Column:
+    """Hash of the shingle that starts with word ``i`` of the array ``words``."""
+    near = (F.get(F.col(words), F.col(i) + k) for k in range(3))
+    return F.xxhash64(F.substring(F.concat_ws(" ", *near), 1, SHINGLE))
 
-    def hashes(words: Column) -> Column:
-        near = lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        return F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.xxhash64(F.substring(near(i), 1, SHINGLE)))
 
-    return once(F.split(F.lower(line), " "), hashes)
+def _shingle_rows(lines: DataFrame, *keys: str, line: str = "line") -> DataFrame:
+    """A row ``keys, h`` for each shingle of each line."""
+    words = lines.select(*keys, F.split(F.lower(line), " ").alias("words"))
+    placed = words.select(*keys, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("i"))
+    return placed.select(*keys, _shingle("words", "i").alias("h"))
 
 
 def line_links(lines: DataFrame) -> DataFrame:
     """Confirmed links ``a, b`` between distinct lines ``node, line``."""
     numbers = random.Random(5)
-    shingled = lines.select("node", _shingles("line").alias("all"))
     # The least of h XOR c over a set picks one of its members at random, the same one in equal sets.
     least = [F.min(F.col("h").bitwiseXOR(F.lit(numbers.getrandbits(63)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    signed = shingled.select("node", F.explode("all").alias("h")).groupBy("node").agg(*least)
+    signed = _shingle_rows(lines, "node").groupBy("node").agg(*least)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
     buckets = signed.select("node", F.explode(F.array(*bands)).alias("key"), F.xxhash64("m0", "m5", "m10").alias("like"))
     # Link each member to the bucket's first and to the one before it: 2 (n - 1) links for n members.
@@ -58,10 +60,13 @@ def line_links(lines: DataFrame) -> DataFrame:
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .distinct()
     )
-    both = pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
-    sets = both.select("a", "b", F.array_distinct(_shingles("line_a")).alias("p"), F.array_distinct(_shingles("line_b")).alias("q"))
+    pairs = materialize(pairs, "line_pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = _shingle_rows(lines.join(ends, "node", "left_semi"), "node").groupBy("node").agg(F.collect_set("h").alias("h"))
+    sets = materialize(sets, "line_shingles")
+    both = pairs.join(sets.toDF("a", "p"), "a").join(sets.toDF("b", "q"), "b")
     shared = F.size(F.array_intersect("p", "q"))
-    return sets.where(shared >= SIMILARITY * (F.size("p") + F.size("q") - shared)).select("a", "b")
+    return both.where(shared >= SIMILARITY * (F.size("p") + F.size("q") - shared)).select("a", "b")
 
 
 def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authlens.llm.batches import map_texts
+from authlens.llm.batches import map_texts, pieces
 from authlens.llm.words import mix, shingles, split_words
 from authlens.operators.graph import component_labels
 from authlens.session import materialize
@@ -27,7 +27,8 @@ from authlens.session import materialize
 SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
-BINS, BITS = 1024, 2048
+BINS, BITS = 8192, 4096
+FILTER_BITS = 1 << 24
 LARGE_BUCKET = 4096
 
 _random = np.random.Generator(np.random.PCG64(7))
@@ -46,7 +47,8 @@ def sketch(sets: list[np.ndarray]) -> list:
     full = np.flatnonzero(size)
     bands = np.zeros((len(sets), BANDS), dtype=np.int64)
     identity = np.zeros((2, len(sets)), dtype=np.int64)
-    bits = np.zeros((len(sets), BINS + BITS), dtype=np.uint8)
+    bits = np.zeros((len(sets), BITS), dtype=np.uint8)
+    samples = np.zeros(len(sets), dtype=np.int64)
     if len(full):
         every = np.concatenate([sets[i] for i in full])
         first = np.cumsum(size[full]) - size[full]
@@ -61,32 +63,40 @@ def sketch(sets: list[np.ndarray]) -> list:
         row = np.repeat(full, size[full])
         place = row * BINS + (every >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
         least = np.flatnonzero(np.diff(place, prepend=-1))
-        row, place = row[least], place[least] % BINS
-        bits[row, place] = 1
+        row = row[least]
+        samples = np.bincount(row, minlength=len(sets))
         flips = (mix(every[least]) & np.uint64(BITS - 1)).astype(np.int64)
-        bits[:, BINS:] = np.bincount(row * BITS + flips, minlength=len(sets) * BITS).reshape(len(sets), BITS) & 1
-    packed = np.packbits(bits, axis=1)
+        bits = (np.bincount(row * BITS + flips, minlength=len(sets) * BITS).reshape(len(sets), BITS) & 1).astype(np.uint8)
+    head = np.stack([size, samples], axis=1).view(np.uint8)
+    packed = np.concatenate([head, np.packbits(bits, axis=1)], axis=1)
     return [size, *identity, list(bands), [p.tobytes() for p in packed]]
 
 
 def resemblance(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated similarity of sketches ``a`` and ``b`` (as 64-bit words) and how far off it may be."""
-    cut = BINS // 64
-    seen = np.bitwise_count(a[..., :cut]).sum(-1, dtype=np.int64) + np.bitwise_count(b[..., :cut]).sum(-1, dtype=np.int64)
-    union = np.maximum(np.bitwise_count(a[..., :cut] | b[..., :cut]).sum(-1, dtype=np.int64), 1)
-    differ = np.bitwise_count(a[..., cut:] ^ b[..., cut:]).sum(-1, dtype=np.int64) / BITS
-    changed = -BITS / 2 * np.log(np.maximum(1 - 2 * differ, 1e-3))
-    # Spread at the threshold: of the sample (small sets are sampled whole), and of the bitmap.
+    """Estimated similarity of sketches ``a`` and ``b`` and how far off it may be near the threshold.
+
+    A sketch is a row of 64-bit words: set size, number of samples, bitmap.
+    """
     limit = PERCENT / 100
-    sample = limit * (1 - limit) / union * np.minimum(1, union / BINS * 2)
-    expected = union * (1 - limit)
+    union = np.maximum(a[..., 0] + b[..., 0], 1) / (1 + limit)  # of two sets at the threshold
+    used = -BINS * np.expm1(-union / BINS)  # ranges that hold a sample of either
+    differ = np.bitwise_count(a[..., 2:] ^ b[..., 2:]).sum(-1, dtype=np.int64) / BITS
+    changed = -BITS / 2 * np.log(np.maximum(1 - 2 * differ, 1e-3))
+    near = (a[..., 1] + b[..., 1] - changed) / 2 / used
+    # Spread: of the samples, as far as they are not the whole sets, and of the bitmap.
+    sample = limit * (1 - limit) / used * (1 - used / union)
+    expected = 2 * used * (1 - limit)
     odd = (1 - np.exp(-2 * expected / BITS)) / 2
     bitmap = np.exp(4 * expected / BITS) * BITS * odd * (1 - odd) - expected
-    return (seen - changed) / 2 / union, 0.01 + 5 * np.sqrt(sample + np.maximum(bitmap, 0) / (4 * union**2))
+    return near, 1 / used + 4.5 * np.sqrt(sample + np.maximum(bitmap, 0) / (4 * used**2))
 
 
-def bucket_links(ids: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links to confirm among the members of one bucket."""
+def bucket_links(ids: np.ndarray, words: np.ndarray, bands: np.ndarray, key: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links to confirm among the members of one bucket.
+
+    A doubtful pair is named only in the first band in which both agree.
+    """
+    earlier = bands[:, : int(np.flatnonzero(bands[0] == key)[0]) if key in bands[0] else 0]
     n, limit = len(ids), PERCENT / 100
     group = np.arange(n)
     left, right, doubt = [], [], []
@@ -103,6 +113,7 @@ def bucket_links(ids: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.nda
         doubt.append((i, maybe))
     for i, maybe in doubt:
         maybe = maybe[group[maybe] != group[i]]
+        maybe = maybe[~(earlier[maybe] == earlier[i]).any(1)]
         left += [i] * len(maybe)
         right += maybe.tolist()
     return ids[left], ids[right]
@@ -114,13 +125,17 @@ def _find_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def solve(table: pa.Table) -> pa.RecordBatch:
         key, ids = table["key"].to_numpy(), table["node"].to_numpy()
         words = np.frombuffer(b"".join(table["odd"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         first = np.flatnonzero(np.diff(key, prepend=key[0] - 1))
         size = np.diff(first, append=len(key))
         pair = first[size == 2]
         near, slack = resemblance(words[pair], words[pair + 1])
         pair = pair[near >= PERCENT / 100 - slack]
         links = [(ids[pair], ids[pair + 1])]
-        links += [bucket_links(ids[a : a + n], words[a : a + n]) for a, n in zip(first[size > 2], size[size > 2])]
+        links += [
+            bucket_links(ids[a : a + n], words[a : a + n], bands[a : a + n], key[a])
+            for a, n in zip(first[size > 2], size[size > 2])
+        ]
         a, b = (np.concatenate(x) for x in zip(*links))
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
@@ -150,6 +165,37 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, type=pa.bool_()))
 
 
+def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, shingles`` of the documents in ``wanted``.
+
+    A bitmap of fixed size over hashed ids lets most others pass by before
+    their texts are read into a shuffle; a join settles the rest.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    rows = (
+        wanted.groupBy(F.bitmap_bucket_number(slot).alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        .collect()
+    )
+    bits = np.zeros((FILTER_BITS // (1 << 15) + 2, 1 << 12), dtype=np.uint8)
+    for row in rows:
+        bits[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part, bit = batch.column("part").to_numpy(), batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((sent.value[part, bit >> 3] >> (bit & 7) & 1).astype(bool)))
+            for few in pieces(batch, 1):
+                sets = [s.tobytes() for s in shingle_sets(few.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays([few.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    place = docs.where("doc_id IS NOT NULL").select(
+        "doc_id", "text", F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit")
+    )
+    return place.mapInArrow(shingle, "doc_id long, shingles binary").join(wanted, "doc_id", "left_semi")
+
+
 def similar_pairs(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Confirmed links ``a, b`` between classes; enough of them to connect every group."""
     buckets = classes.select("node", F.explode("bands").alias("key"))
@@ -160,19 +206,11 @@ def similar_pairs(docs: DataFrame, classes: DataFrame) -> DataFrame:
         F.col("count") > LARGE_BUCKET,
         F.transform(F.array_remove("bands", F.col("key")), lambda other: F.xxhash64(F.col("key"), other)),
     ).otherwise(F.array("key"))
-    member = member.select(F.explode(keys).alias("key"), "node", "odd")
+    member = member.select(F.explode(keys).alias("key"), "node", "odd", "bands")
     links = materialize(
-        member.repartition("key").sortWithinPartitions("key").mapInArrow(_find_links, "a long, b long").distinct(), "links"
-    )
-    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(
-        map_texts(
-            docs.join(ends, "doc_id", "left_semi"),
-            lambda texts: (None, [[s.tobytes() for s in shingle_sets(texts)]]),
-            "shingles binary",
-        ),
-        "shingle_sets",
+        member.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_find_links, "a long, b long").distinct(), "links"
     )
+    sets = materialize(_sets_of(docs, links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "shingle_sets")
     pairs = links.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return pairs.select("a", "b", "set_a", "set_b").mapInArrow(_similar, "a long, b long").distinct()
 

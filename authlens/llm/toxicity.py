@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from authlens.llm.batches import map_texts
 from authlens.llm.words import Words, split_words
 
-FIT_DOCUMENTS = 8_000
+FIT_DOCUMENTS = 2_500
 FIT_CHARACTERS = 100_000
 FIT_WORDS = 150_000
 SLOTS = 1 << 22
