@@ -1,132 +1,93 @@
 """Lateral movement: time-ordered chains of logons hopping from host to host.
 
 A hop is a successful remote logon (``LogOn``/``Success``, source host
-differs from destination).  Hop ``u: A -> B`` at ``t1`` links to the
-first hop ``u: B -> C`` leaving ``B`` strictly after ``t1`` and no later
-than ``t1 + max_gap``: an account landing on a host and moving on from it.
+differs from destination).  It continues the latest hop by which its account
+reached the host it leaves, if that arrival was earlier and at most
+``max_gap`` ticks ago.  Several hops may continue the same one, so a fan-out
+from one foothold forms a single tree with the hop that started it.
 
-The link is an as-of match, computed without a range join or any pairing
-of events: arrivals and departures of one (account, host) are sorted
-together inside time buckets of ``max_gap`` ticks (departures are copied
-into the previous bucket too, so a match never crosses a bucket edge),
-and each arrival takes the next departure in order.  A bucket holds the
-events of one account at one host within ``2 * max_gap`` ticks, so even a
-hot account at a hot host is split by time.  Every hop has at most one
-successor, so chains are simple paths, followed by pointer steps.
+The link is an as-of match without a range join: arrivals and departures of
+one (account, host) are sorted together inside time buckets of ``max_gap``
+ticks, with arrivals copied into the next bucket too.  A bucket holds one
+account's events at one host within ``2 * max_gap`` ticks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from authlens.functions.lines import integer_time
-from authlens.session import materialize
+from authlens.session import Steps, materialize
+
+HOP = ("account", "src_host", "dst_host", "t")
 
 
 def logon_hops(events: DataFrame) -> DataFrame:
-    """Distinct successful remote logons: ``account, src_host, dst_host, t`` plus a hop id."""
-    hops = (
-        events.where(
-            (F.col("orientation") == "LogOn")
-            & (F.col("status") == "Success")
-            & (F.col("src_host") != F.col("dst_host"))
-        )
-        .select(
-            F.col("src_user").alias("account"),
-            "src_host",
-            "dst_host",
-            integer_time("time").alias("t"),
-        )
-        .where(F.col("t").isNotNull())
-        .distinct()
+    """Distinct successful remote logons: ``account, src_host, dst_host, t``."""
+    remote = events.where(
+        (F.col("orientation") == "LogOn") & (F.col("status") == "Success") & (F.col("src_host") != F.col("dst_host"))
     )
-    return hops.withColumn("hop", F.xxhash64("account", "src_host", "dst_host", "t"))
+    hops = remote.select(F.col("src_user").alias("account"), "src_host", "dst_host", integer_time("time").alias("t"))
+    return hops.where(F.col("t").isNotNull()).distinct()
 
 
-def next_hops(hops: DataFrame, max_gap: int) -> DataFrame:
-    """``hop, next_hop``: each hop's as-of successor (see module docs)."""
-    g = int(max_gap)
-    arrivals = hops.select(
-        "account", F.col("dst_host").alias("host"), "t", F.lit(1).alias("_kind"),
-        F.col("hop").alias("_arrival"), F.lit(None).cast("long").alias("_depart"),
-        F.floor(F.col("t") / g).alias("_b"),
-    )
-    dep = hops.select(
-        "account", F.col("src_host").alias("host"), "t", F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("_arrival"), F.col("hop").alias("_depart"),
-        F.floor(F.col("t") / g).alias("_b0"),
-    )
-    departures = dep.select(
-        "account", "host", "t", "_kind", "_arrival", "_depart",
-        F.explode(F.array(F.col("_b0"), F.col("_b0") - 1)).alias("_b"),
-    )
-    both = arrivals.unionByName(departures)
-    # Reverse time order with a growing frame: the latest departure seen
-    # "before" a row is the earliest one after it in time (linear, unlike
-    # a frame open to the end, which is re-scanned for every row).  At
-    # equal ticks the arrival sorts first, so a departure at the same
-    # tick is never taken.
-    w = (
-        Window.partitionBy("account", "host", "_b")
-        .orderBy(F.col("t").desc(), F.col("_kind").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+def previous_hops(hops: DataFrame, max_gap: int) -> DataFrame:
+    """``hops`` with ``before``: the hop that each one continues, or null.
+
+    Of arrivals at the same tick, the one from the greatest host counts.
+    """
+    bucket = F.floor(F.col("t") / int(max_gap))
+    hop = F.struct(*HOP)
+    leave = hops.select("account", F.col("src_host").alias("host"), "t", F.lit(0).alias("kind"), hop.alias("hop"), bucket.alias("b"))
+    reach = hops.select(
+        "account", F.col("dst_host").alias("host"), "t", F.lit(1).alias("kind"), hop.alias("hop"),
+        F.explode(F.array(bucket, bucket + 1)).alias("b"),
     )
-    nxt = F.last(F.when(F.col("_depart").isNotNull(), F.struct("t", "_depart")), ignorenulls=True).over(w)
-    matched = both.where(F.col("_arrival").isNotNull() | F.col("_depart").isNotNull()).withColumn("_next", nxt)
-    return matched.where(
-        F.col("_arrival").isNotNull()
-        & F.col("_next").isNotNull()
-        & (F.col("_next.t") <= F.col("t") + g)
-        & (F.floor(F.col("t") / g) == F.col("_b"))
-    ).select(F.col("_arrival").alias("hop"), F.col("_next._depart").alias("next_hop"))
+    # At equal ticks departures sort first, so they never take an arrival of that tick.
+    order = Window.partitionBy("account", "host", "b").orderBy("t", "kind", "hop").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(F.col("kind") == 1, F.col("hop")), ignorenulls=True).over(order)
+    matched = leave.unionByName(reach).withColumn("before", last).where("kind = 0")
+    near = F.when(F.col("t") - F.col("before.t") <= int(max_gap), F.col("before"))
+    return matched.select("hop", near.alias("before"))
 
 
-def movement_chains(
-    events: DataFrame, marks: DataFrame | None = None, max_gap: int = 3600, max_hops: int = 8
-) -> DataFrame:
-    """Chains of at least two linked hops, one row per chain.
+def movement_chains(events: DataFrame, marks: DataFrame | None = None, max_gap: int = 3600) -> DataFrame:
+    """One row per hop of every chain of at least two hops.
 
-    Columns: ``account, start_time, end_time, hops, path`` (hosts in
-    order), ``marked_hops`` (hops matching an analyst mark; 0 without
-    marks).  A chain starts at a hop that no other hop links to and is
-    followed for at most ``max_hops`` hops.
+    Columns: ``account, src_host, dst_host, time``; ``step``, 0 for the hop
+    that started the chain; ``start_time, start_host, first_host``, which name
+    that hop within the account; and ``marked``, whether an analyst mark names
+    this hop.  Chains may have any length: each round doubles how far a hop
+    looks back.
     """
-    hops = materialize(logon_hops(events), "movement_hops")
-    links = materialize(next_hops(hops, max_gap), "movement_links")
-    if marks is not None:
-        marked = hops.join(
-            marks.select(
-                F.col("src_user").alias("account"), "src_host", "dst_host", F.col("time").alias("t")
-            ).distinct(),
-            ["account", "src_host", "dst_host", "t"],
-            "left_semi",
-        ).select("hop", F.lit(1).alias("_m"))
-    else:
-        marked = hops.select("hop", F.lit(1).alias("_m")).limit(0)
-    info = hops.join(marked, "hop", "left").select(
-        "hop", "account", "src_host", "dst_host", "t", F.coalesce("_m", F.lit(0)).alias("_m")
+    steps = Steps(events.sparkSession, "movement")
+    linked = previous_hops(logon_hops(events), max_gap)
+    state = linked.select(
+        "hop", F.coalesce("before", "hop").alias("start"), F.when(F.col("before").isNull(), 0).otherwise(1).cast("long").alias("step")
     )
-    starts = links.join(links.select(F.col("next_hop").alias("hop")), "hop", "left_anti")
-    chain = starts.select(F.col("hop").alias("chain"), F.col("hop"), F.lit(0).alias("step"))
-    steps = chain
-    frontier = chain
-    for i in range(1, max_hops):
-        frontier = materialize(
-            frontier.join(links, "hop").select("chain", F.col("next_hop").alias("hop"), F.lit(i).alias("step")),
-            "movement_steps",
-        )
-        if frontier.limit(1).count() == 0:
+    total = None
+    while True:
+        seen = Observation()
+        state = steps.write(state.observe(seen, F.sum("step").alias("total")))
+        steps.drop_older()
+        if seen.get["total"] == total or not seen.get["total"]:
             break
-        steps = steps.unionByName(frontier)
-    walked = steps.join(info, "hop")
-    ordered = F.sort_array(F.collect_list(F.struct("step", "src_host", "dst_host", "t", "account", "_m")))
-    per = walked.groupBy("chain").agg(ordered.alias("_s"))
-    return per.select(
-        F.col("_s")[0]["account"].alias("account"),
-        F.col("_s")[0]["t"].alias("start_time"),
-        F.element_at("_s", -1)["t"].alias("end_time"),
-        F.size("_s").alias("hops"),
-        F.concat(F.array(F.col("_s")[0]["src_host"]), F.transform("_s", lambda x: x["dst_host"])).alias("path"),
-        F.aggregate("_s", F.lit(0), lambda acc, x: acc + x["_m"]).alias("marked_hops"),
-    ).where(F.col("hops") >= 2)
+        total = seen.get["total"]
+        back = state.select(F.col("hop").alias("start"), F.col("start").alias("earlier"), F.col("step").alias("more"))
+        state = state.join(back, "start").select("hop", F.col("earlier").alias("start"), (F.col("step") + F.col("more")).alias("step"))
+    started = materialize(state.where("step > 0").select("start").distinct(), "movement_starts")
+    chains = state.join(started, "start", "left_semi").select(
+        "hop.*", "step", F.col("start.t").alias("start_time"), F.col("start.src_host").alias("start_host"),
+        F.col("start.dst_host").alias("first_host"),
+    )
+    if marks is None:
+        marked = chains.withColumn("marked", F.lit(False))
+    else:
+        known = marks.select(F.col("src_user").alias("account"), "src_host", "dst_host", F.col("time").alias("t")).distinct()
+        marked = chains.join(known.withColumn("_m", F.lit(True)), list(HOP), "left").withColumn(
+            "marked", F.coalesce("_m", F.lit(False))
+        )
+    return marked.select(
+        "account", "src_host", "dst_host", F.col("t").alias("time"), "step", "start_time", "start_host", "first_host", "marked"
+    )

@@ -12,9 +12,9 @@ from authlens.schema import EVENT_FIELDS
 
 
 def lateral_movement_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chains of successful logons hopping host to host within an hour, with marked hops counted."""
+    """Every hop of chains of successful logons that move on from host to host within an hour."""
     marks = read_table(spark, data_dir, "compromise_marks")
-    return movement.movement_chains(events_of(spark, data_dir), marks, max_gap=3600, max_hops=8)
+    return movement.movement_chains(events_of(spark, data_dir), marks, max_gap=3600)
 
 
 def compromise_event_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,29 +13,30 @@ from authlens.plans.core import events_of
 from tests.conftest import sf_dir
 
 
-def test_next_hop_links_match_brute_force(spark):
-    ev = events_of(spark, sf_dir("sf0.01"))
-    hops = movement.logon_hops(ev).toPandas()
-    links = movement.next_hops(movement.logon_hops(ev), 3600).toPandas()
-    leaving = collections.defaultdict(list)
-    for r in hops.itertuples():
-        leaving[(r.account, r.src_host)].append((r.t, r.hop))
-    expected_time = {}
-    for r in hops.itertuples():
-        later = [x for x in leaving[(r.account, r.dst_host)] if r.t < x[0] <= r.t + 3600]
-        if later:
-            expected_time[r.hop] = min(later)[0]
-    t_of = dict(zip(hops.hop, hops.t))
-    got = dict(zip(links.hop, links.next_hop))
-    assert got.keys() == expected_time.keys()
-    assert all(t_of[got[h]] == t for h, t in expected_time.items())
+def _events(spark, hops):
+    """Successful remote logons; accounts and hosts are made up for the test."""
+    rows = [("U1", a, b, str(t), "LogOn", "Success") for a, b, t in hops]
+    return spark.createDataFrame(rows, "src_user string, src_host string, dst_host string, time string, orientation string, status string")
+
+
+def test_long_chain_and_fan_out_stay_whole(spark):
+    line = [(f"H{i}", f"H{i + 1}", 100 * i) for i in range(12)]
+    got = movement.movement_chains(_events(spark, line)).toPandas().sort_values("step")
+    assert got["step"].tolist() == list(range(12)) and set(got["start_host"]) == {"H0"}
+    tree = [("A", "B", 10), ("B", "C", 20), ("B", "D", 30), ("D", "E", 40), ("X", "Y", 10), ("E", "F", 9000)]
+    got = movement.movement_chains(_events(spark, tree)).toPandas()
+    assert {(r.src_host, r.dst_host): r.step for r in got.itertuples()} == {("A", "B"): 0, ("B", "C"): 1, ("B", "D"): 1, ("D", "E"): 2}
 
 
-def test_chains_are_connected_paths(spark):
-    df = behaviour.lateral_movement_paths(spark, sf_dir("sf0.01")).toPandas()
-    assert len(df) > 0
-    assert (df["hops"] >= 2).all() and (df["start_time"] <= df["end_time"]).all()
-    assert (df["path"].map(len) == df["hops"] + 1).all()
+def test_previous_hops_match_brute_force(spark):
+    hops = movement.logon_hops(events_of(spark, sf_dir("sf0.01")))
+    got = {tuple(r.hop): r.before and tuple(r.before) for r in movement.previous_hops(hops, 3600).collect()}
+    arrivals = collections.defaultdict(list)
+    for account, src, dst, t in got:
+        arrivals[account, dst].append((t, src))
+    for (account, src, dst, t), before in got.items():
+        near = [x for x in arrivals[account, src] if t - 3600 <= x[0] < t]
+        assert before == ((account, max(near)[1], src, max(near)[0]) if near else None)
 
 
 def test_classifier_held_out_auc(spark):
