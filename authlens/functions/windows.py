@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ticks up to this far from zero have windows; the rest of BIGINT leaves room for any width.
+WINDOWED_TICKS = 1 << 62
+
 
 def tumbling_start(t: Column | str, width: int) -> Column:
     """``floor(t / width) * width``, correct for negative ticks too."""
@@ -12,6 +15,11 @@ def tumbling_start(t: Column | str, width: int) -> Column:
     return c - F.pmod(c, F.lit(int(width)))
 
 
+def windowed_tick(t: Column) -> Column:
+    """``t`` where windows around it fit a BIGINT, else null."""
+    return F.when(t.between(-WINDOWED_TICKS, WINDOWED_TICKS), t)
+
+
 def check_width(width: int, name: str = "width") -> int:
     w = int(width)
     if w < 1:

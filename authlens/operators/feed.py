@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from authlens.schema import FEED_SCHEMA
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
-# Microseconds per second, for timestamp arithmetic.
-MICROS = 1_000_000
 # Wall-clock instant of tick 0.
 TICK_ZERO = "2026-03-02 00:00:00"
 
@@ -68,16 +66,16 @@ def redelivery_report(feed: DataFrame) -> DataFrame:
     )
 
 
-def event_wall_time(time: Column | str = "time") -> Column:
-    """Wall-clock instant of a tick: tick 0 plus ``time`` seconds."""
-    t = F.col(time) if isinstance(time, str) else time
-    return F.lit(TICK_ZERO).cast("timestamp_ntz") + F.make_dt_interval(secs=t.cast("decimal(20,6)"))
+def seconds_since_zero(instant: Column | str = "received_at") -> Column:
+    """Seconds from tick 0 to a wall-clock instant, whatever the session's time zone."""
+    since = (F.col(instant) if isinstance(instant, str) else instant) - F.lit(TICK_ZERO).cast("timestamp_ntz")
+    parts = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    return sum((F.extract(F.lit(p), since) * F.lit(n) for p, n in parts.items()), F.lit(0)).cast("decimal(24,6)")
 
 
 def late_arrivals(feed: DataFrame, threshold_seconds: float = 3600.0) -> DataFrame:
     """Records received more than ``threshold_seconds`` after their event's wall time."""
-    since_zero = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'{TICK_ZERO}', received_at)")
-    delay = (since_zero / F.lit(MICROS) - F.col("time")).cast("double")
+    delay = (seconds_since_zero().cast("double") - F.col("time")).cast("double")
     return (
         feed.where(F.col("time").isNotNull())
         .select("event_id", "collector", "time", "received_at", delay.alias("delay_seconds"))

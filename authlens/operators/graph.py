@@ -126,9 +126,8 @@ def pagerank(
         tol = 1e-6 / n
     dangling_mass = F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(0.0)).alias("dangling")
     obs = Observation()
-    ranks = materialize(
-        graph.select("node", "deg", F.lit(1.0 / n).alias("rank")).observe(obs, dangling_mass), "pagerank"
-    )
+    steps = Steps(edges.sparkSession, "pagerank")
+    ranks = steps.write(graph.select("node", "deg", F.lit(1.0 / n).alias("rank")).observe(obs, dangling_mass))
     dangling = obs.get["dangling"] or 0.0
     for _ in range(max_iter):
         share = ranks.where(F.col("deg") > 0).select(
@@ -145,16 +144,15 @@ def pagerank(
         # One pass per iteration: the write also reports the change and
         # the next iteration's dangling mass.
         obs = Observation()
-        ranks = materialize(
-            nxt.observe(obs, F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"), dangling_mass).drop(
-                "_old"
-            ),
-            "pagerank",
-        )
+        change = F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta")
+        ranks = steps.write(nxt.observe(obs, change, dangling_mass).drop("_old"))
+        steps.drop_older()
         stats = obs.get
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is None or stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
     return ranks.select("node", "rank")
 
 

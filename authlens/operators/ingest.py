@@ -113,5 +113,5 @@ def unknown_field_rates(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "field",
         F.col("unknown").cast("long").alias("unknown"),
         F.col("total").cast("long").alias("total"),
-        (F.col("unknown") / F.col("total")).cast("double").alias("rate"),
+        F.try_divide("unknown", "total").cast("double").alias("rate"),
     )

@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.lines import integer_time
-from authlens.functions.windows import check_width, tumbling_start
+from authlens.functions.windows import check_width, tumbling_start, windowed_tick
 
 BOUNDS = ("half_open", "strict")
 
 
 def with_tick(events: DataFrame, time_col: str = "time", name: str = "_t") -> DataFrame:
-    """Add the integer tick ``name`` and keep only events that have one."""
-    return events.withColumn(name, integer_time(time_col)).where(F.col(name).isNotNull())
+    """Add the integer tick ``name`` and keep only events that have one, and windows around it."""
+    return events.withColumn(name, windowed_tick(integer_time(time_col))).where(F.col(name).isNotNull())
 
 
 def time_horizon(events: DataFrame, time_col: str = "time") -> DataFrame:

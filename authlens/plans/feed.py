@@ -77,16 +77,11 @@ def auth_feed_upsert(
     root = out or output_dir(spark, "auth_feed_upsert")
     table = scratch_dir(spark, "auth_feed_upsert_batches")
     src = read_table(spark, data_dir, "auth_feed")
-    lo, hi = src.select(F.min("received_at"), F.max("received_at")).first()
-    if lo is not None:
-        step = batch
-        start = dt.datetime.combine(lo.date(), dt.time())
-        i = 0
-        while start <= hi:
-            end = start + step
-            part = src.where((F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end)))
-            upsert_batch(table, part, i)
-            start, i = end, i + 1
+    number = F.floor(feed.seconds_since_zero() / int(batch.total_seconds()))
+    filled = sorted(r[0] for r in src.select(number).where("received_at IS NOT NULL").distinct().collect())
+    if filled:
+        for i, n in enumerate(filled):  # only batches that hold records
+            upsert_batch(table, src.where(number == n), i)
         return compact(spark, table, f"{root}/events")
     return feed.latest_deliveries(feed.split_valid(src)[0])
 

@@ -9,7 +9,6 @@ scanned again per output.
 
 from __future__ import annotations
 
-import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from authlens.plans.core import (
 )
 
 from authlens.plans.sweeps import DAY, WINDOW_KEYS, WINDOWED_SWEEP_COUNTS_SQL, SWEEP_COUNTS_SQL
-from authlens.schema import EVENT_FIELDS
+from authlens.schema import EVENT_FIELDS, STAGED_SCHEMA
 from authlens.session import materialize, output_dir
 from authlens.sources import sinks
 from authlens.sources.tables import read_lines
@@ -222,20 +221,19 @@ def ingest_lines(
 
 
 def read_ingested_events(spark: SparkSession, root: str) -> DataFrame:
-    staged = spark.read.parquet(f"{root}/staged")
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{root}/staged")
     return staged.where(F.col("outcome") == ingest.KEPT).select(*EVENT_FIELDS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    staged = spark.read.parquet(f"{root}/staged")
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{root}/staged")
     return staged.where(F.col("outcome") == ingest.MALFORMED).select("line")
 
 
 def ingest_auth_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ingest the raw log: drop incomplete lines, quarantine malformed ones, write events."""
     root = _out(spark, "ingest_auth_lines", out)
-    counts = ingest_lines(spark, read_lines(spark, data_dir), root)
-    print(json.dumps({"ingest_auth_lines": counts}))
+    ingest_lines(spark, read_lines(spark, data_dir), root)
     return read_ingested_events(spark, root)
 
 

@@ -48,3 +48,7 @@ DIRECTORY_SCHEMA = T.StructType(
         T.StructField("created_at", T.TimestampNTZType(), True),
     ]
 )
+
+
+# Ingested lines as staged: events carry their nine fields, malformed lines their raw text.
+STAGED_SCHEMA = ", ".join(f"{n} string" for n in ("line", *EVENT_FIELDS, "outcome"))

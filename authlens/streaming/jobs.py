@@ -17,7 +17,7 @@ from authlens.functions.lines import line_tokens, token
 from authlens.functions.windows import tumbling_start
 from authlens.operators import access as acc
 from authlens.operators import ingest
-from authlens.schema import EVENT_FIELDS, FEED_SCHEMA, LINE_SCHEMA
+from authlens.schema import EVENT_FIELDS, FEED_SCHEMA, LINE_SCHEMA, STAGED_SCHEMA
 from authlens.streaming.sinks import epoch_writer, latest_per_key
 
 HOUR = 3_600
@@ -85,11 +85,11 @@ def run_ingest(
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).where(F.col("outcome") == ingest.KEPT).select(*EVENT_FIELDS)
+    return spark.read.schema(STAGED_SCHEMA).parquet(table).where(F.col("outcome") == ingest.KEPT).select(*EVENT_FIELDS)
 
 
 def read_stream_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).where(F.col("outcome") == ingest.MALFORMED).select("line")
+    return spark.read.schema(STAGED_SCHEMA).parquet(table).where(F.col("outcome") == ingest.MALFORMED).select("line")
 
 
 # ---------------------------------------------------------------- feed windows
@@ -102,38 +102,23 @@ def run_feed_window_counts(
     checkpoint: str,
     width: int = HOUR,
     max_files: int | None = None,
-    allowed_lateness: int | None = None,
 ) -> None:
     """Distinct feed events per event-time window and status, late records included.
 
     Records are deduplicated on (window, status, event) in streaming
     state, then counted per (window, status); each epoch emits the counts
-    it changed.  With ``allowed_lateness=None`` (the default) a record
-    counts however late it arrives, and the state keeps one entry per
-    (window, status, event); a RocksDB state store
+    it changed.  A record counts however late it arrives, so the state
+    keeps one entry per (window, status, event); a RocksDB state store
     (``spark.sql.streaming.stateStore.providerClass``) keeps it on local
-    disk instead of the heap.  With ``allowed_lateness`` (ticks), a
-    watermark that far behind the latest event time lets Spark drop the
-    state of closed windows, and records later than that are ignored.
+    disk instead of the heap.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     recs = reader.parquet(source).where(F.col("time").isNotNull())
-    if allowed_lateness is None:
-        recs = recs.withColumn("window_start", tumbling_start("time", width))
-        distinct = recs.dropDuplicates(["window_start", "status", "event_id"])
-        counts = distinct.groupBy("window_start", "status").agg(F.count(F.lit(1)).alias("events"))
-    else:
-        recs = recs.withColumn("_event_ts", F.timestamp_seconds("time")).withWatermark(
-            "_event_ts", f"{int(allowed_lateness)} seconds"
-        )
-        distinct = recs.dropDuplicates(["status", "event_id", "_event_ts"])
-        counts = (
-            distinct.groupBy(F.window("_event_ts", f"{int(width)} seconds").alias("_w"), "status")
-            .agg(F.count(F.lit(1)).alias("events"))
-            .select(F.col("_w.start").cast("long").alias("window_start"), "status", "events")
-        )
+    recs = recs.withColumn("window_start", tumbling_start("time", width))
+    distinct = recs.dropDuplicates(["window_start", "status", "event_id"])
+    counts = distinct.groupBy("window_start", "status").agg(F.count(F.lit(1)).alias("events"))
     writer = counts.writeStream.outputMode("update").foreachBatch(epoch_writer(table))
     _run(writer, checkpoint, "feed_window_counts")
 

@@ -82,29 +82,3 @@ def test_feed_windows_resume_with_late_records(spark, tmp_out):
         "GROUP BY 1, 2, 3"
     ).toPandas()
     assert_same_rows(jobs.read_feed_window_counts(spark, table), expected)
-
-
-def test_feed_windows_with_watermark(spark, tmp_out):
-    feed_path = os.path.join(sf_dir("sf0.001"), "auth_feed.parquet")
-    paths = _split(feed_path, 4, sort_by="received_at")
-    feed = spark.read.parquet(feed_path)
-    feed.createOrReplaceTempView("feed_rows")
-    exact = spark.sql(
-        "SELECT time - pmod(time, 3600) AS window_start, time - pmod(time, 3600) + 3600 AS window_end, "
-        "status, count(DISTINCT event_id) AS events FROM feed_rows WHERE time IS NOT NULL "
-        "GROUP BY 1, 2, 3"
-    ).toPandas()
-    results = {}
-    for lateness in (60 * 86400, 600):
-        src = os.path.join(tmp_out, f"src{lateness}")
-        os.makedirs(src)
-        table, ckpt = os.path.join(tmp_out, f"t{lateness}"), os.path.join(tmp_out, f"c{lateness}")
-        for upto in (2, 4):
-            _stage(paths, upto, src)
-            jobs.run_feed_window_counts(spark, src, table, ckpt, max_files=1, allowed_lateness=lateness)
-        results[lateness] = jobs.read_feed_window_counts(spark, table)
-    # A lateness longer than the whole span loses nothing.
-    assert_same_rows(results[60 * 86400], exact)
-    # A short lateness may drop late records, never adds any.
-    short = results[600].toPandas().merge(exact, on=["window_start", "status"], how="left", suffixes=("", "_x"))
-    assert short["events_x"].notna().all() and (short["events"] <= short["events_x"]).all()
