@@ -9,11 +9,10 @@ distributed jobs over all events.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +22,23 @@ from authlens.session import materialize
 
 DAY = 86_400
 HOUR = 3_600
-CATEGORICAL = ("auth_type", "logon_type", "orientation", "status")
+# Values that get a feature of their own; any other counts as none of them.
+CATEGORIES = {
+    "auth_type": ("Kerberos", "Negotiate", "NTLM", "MICROSOFT_AUTHENTICATION_PACKAGE_V1_0"),
+    "logon_type": (
+        "Network", "Service", "Batch", "Interactive", "RemoteInteractive", "Unlock", "NetworkCleartext",
+        "CachedInteractive", "NewCredentials",
+    ),
+    "orientation": ("LogOn", "LogOff", "TGS", "TGT", "AuthMap", "ScreenLock", "ScreenUnlock"),
+    "status": ("Success", "Fail"),
+}
+FIT_ROWS = 40_000
 NUMERIC = (
     "machine_account",
     "self_logon",
     "user_mismatch",
     "hour",
+    "no_time",
     "log_account_events",
     "log_pair_events",
     "log_host_accounts",
@@ -36,11 +46,15 @@ NUMERIC = (
 
 
 def event_features(events: DataFrame) -> DataFrame:
-    """Events with integer time plus numeric context features."""
-    ev = events.withColumn("t", integer_time("time")).where(F.col("t").isNotNull())
-    acct = ev.groupBy("src_user").agg(F.count(F.lit(1)).alias("_acct_n"))
-    pair = ev.groupBy("src_user", "dst_host").agg(F.count(F.lit(1)).alias("_pair_n"))
-    host = ev.groupBy("dst_host").agg(F.countDistinct("src_user").alias("_host_accts"))
+    """Every event with its tick ``t`` (null when not an integer) and numeric context features.
+
+    The statistics are written before they are joined back, so both sides of
+    each join have a shuffle of their own and a hot account or host can be split.
+    """
+    ev = events.withColumn("t", integer_time("time"))
+    acct = materialize(ev.groupBy("src_user").agg(F.count(F.lit(1)).alias("_acct_n")), "account_events")
+    pair = materialize(ev.groupBy("src_user", "dst_host").agg(F.count(F.lit(1)).alias("_pair_n")), "pair_events")
+    host = materialize(pair.groupBy("dst_host").agg(F.count(F.lit(1)).alias("_host_accts")), "host_accounts")
     f = ev.join(acct, "src_user").join(pair, ["src_user", "dst_host"]).join(host, "dst_host")
     return f.select(
         *events.columns,
@@ -48,7 +62,8 @@ def event_features(events: DataFrame) -> DataFrame:
         F.col("src_user").contains("$").cast("double").alias("machine_account"),
         (F.col("src_host") == F.col("dst_host")).cast("double").alias("self_logon"),
         (F.col("src_user") != F.col("dst_user")).cast("double").alias("user_mismatch"),
-        (F.pmod("t", F.lit(DAY)) / HOUR).cast("double").alias("hour"),
+        F.coalesce(F.pmod("t", F.lit(DAY)) / HOUR, F.lit(0.0)).cast("double").alias("hour"),
+        F.col("t").isNull().cast("double").alias("no_time"),
         F.log1p("_acct_n").alias("log_account_events"),
         F.log1p("_pair_n").alias("log_pair_events"),
         F.log1p("_host_accts").alias("log_host_accounts"),
@@ -63,33 +78,43 @@ def label_marked(features: DataFrame, marks: DataFrame) -> DataFrame:
     return features.join(keys, ["t", "src_user", "src_host", "dst_host"], "left").fillna(0.0, ["label"])
 
 
-def train_compromise_classifier(labelled: DataFrame, test_fraction: float = 0.2, seed: int = 7):
-    """Fit a class-weighted logistic regression on a random training split.
+def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """Coefficients of a ridge logistic regression, the last one for the constant, by Newton steps."""
+    x = np.column_stack([x, np.ones(len(x))])
+    beta = np.zeros(x.shape[1])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
+        slope = x.T @ (weight * (y - p)) - ridge * beta
+        beta += np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + ridge * np.eye(len(beta)), slope)
+    return beta
 
-    Returns ``(model, scored)`` where ``scored`` holds every event with
-    ``split`` ('train' or 'test'), ``label`` and ``score`` (probability
-    of being malicious).
+
+def train_compromise_classifier(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """Every event with ``split`` ('train' or 'test'), ``label`` and ``score``, its chance of being malicious.
+
+    A fifth of the events, chosen by a hash of their content, is held out.  Of
+    the others about ``fit_rows`` marked and as many unmarked ones are fitted,
+    with both classes weighted alike.  The score is plain column arithmetic.
     """
-    split = F.when(F.rand(seed) < test_fraction, F.lit("test")).otherwise(F.lit("train"))
-    # Written once: the optimiser passes over the training rows many times.
+    columns = [F.col(n) for n in NUMERIC] + [(F.col(c) == v).cast("double") for c, vs in CATEGORIES.items() for v in vs]
+    chance = F.pmod(F.xxhash64("time", "src_user", "dst_user", "src_host", "dst_host", *CATEGORIES), F.lit(1_000_000))
+    split = F.when(chance < 200_000, F.lit("test")).otherwise(F.lit("train"))
     data = materialize(labelled.withColumn("split", split), "classifier_rows")
-    pos, tot = data.where(F.col("split") == "train").agg(
-        F.sum("label"), F.count(F.lit(1))
-    ).first()
-    pos = float(pos or 0.0)
-    ratio = (tot - pos) / pos if pos > 0 else 1.0
-    data = data.withColumn("weight", F.when(F.col("label") > 0, F.lit(ratio)).otherwise(F.lit(1.0)))
-    stages = []
-    for c in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features"))
-    stages.append(
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=50)
-    )
-    model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data).withColumn("score", vector_to_array("probability")[1])
-    return model, scored
+    train = data.where("split = 'train'")
+    sizes = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return data.withColumn("score", F.lit(float(max(sizes, default=0.0))))
+    share = {k: min(1.0, fit_rows / n) for k, n in sizes.items()}
+    bound = F.when(F.col("label") > 0, F.lit(share[1.0])).otherwise(F.lit(share[0.0]))
+    chosen = train.where((chance - 200_000) / 800_000 < bound).select("label", *(c.alias(f"f{i}") for i, c in enumerate(columns)))
+    rows = np.array(chosen.collect(), dtype=float)
+    y, x = rows[:, 0], rows[:, 1:]
+    weight = np.where(y > 0, 0.5 * len(y) / max(y.sum(), 1), 0.5 * len(y) / max((1 - y).sum(), 1))
+    *beta, constant = fit_logistic(x, y, weight).tolist()
+    score = F.lit(constant)
+    for c, b in zip(columns, beta):
+        score = score + c * b
+    return data.withColumn("score", 1 / (1 + F.exp(-score)))
 
 
 def behaviour_anomalies(

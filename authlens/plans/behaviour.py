@@ -21,7 +21,7 @@ def compromise_event_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """Every event scored by a classifier trained on marked versus unmarked events."""
     feats = models.event_features(events_of(spark, data_dir))
     labelled = models.label_marked(feats, read_table(spark, data_dir, "compromise_marks"))
-    _, scored = models.train_compromise_classifier(labelled)
+    scored = models.train_compromise_classifier(labelled)
     return scored.select(*EVENT_FIELDS, "split", F.col("label").cast("int").alias("label"), "score")
 
 
