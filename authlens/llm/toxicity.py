@@ -22,6 +22,7 @@ FIT_DOCUMENTS = 2_500
 FIT_CHARACTERS = 100_000
 FIT_WORDS = 150_000
 SLOTS = 1 << 22
+AT_ONCE = 100
 HEADS = (4, 5, 6, 8)
 ROW = 128
 
@@ -101,14 +102,12 @@ def word_chances(texts: list, chain: Chain):
 def _marked(slots: np.ndarray, own: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Feature slots that toxic documents hold far more often than chance allows."""
     seen = np.unique((slots.astype(np.int64) * len(toxic) + own[:, None]).ravel())
-    slot, doc = seen // len(toxic), seen % len(toxic)
-    bad = np.bincount(slot[toxic[doc] == 1], minlength=SLOTS)
-    every = np.bincount(slot, minlength=SLOTS)
-    base = max(toxic.mean(), 1e-6)
-    rate = bad / np.maximum(every, 1)
+    names, slot = np.unique(seen // len(toxic), return_inverse=True)
+    bad, every = np.bincount(slot, toxic[seen % len(toxic)]), np.bincount(slot)
+    base, rate = max(toxic.mean(), 1e-6), bad / every
     inside = np.clip(rate, 1e-9, 1 - 1e-9)
     gain = every * (inside * np.log(inside / base) + (1 - inside) * np.log((1 - inside) / (1 - base + 1e-9)))
-    return (gain > 18) & (rate > 0.8)
+    return names[(gain > 18) & (rate > 0.8)]
 
 
 def fit_chain(texts: list, toxic: np.ndarray, rounds: int = 80) -> Chain:
@@ -118,9 +117,11 @@ def fit_chain(texts: list, toxic: np.ndarray, rounds: int = 80) -> Chain:
         rate = float(toxic.mean()) if len(texts) else 0.0
         chain.curve = (np.log((rate + 1e-3) / (1 - rate + 1e-3)), 0.0)
         return chain
-    _, words, slots = features(texts)
-    own = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    label = (_marked(slots, own, toxic)[slots].any(1) & (toxic[own] == 1)).astype(int)
+    parts = [texts[i : i + AT_ONCE] for i in range(0, len(texts), AT_ONCE)]
+    found = [(np.diff(words.bounds), slots) for _, words, slots in map(features, parts)]
+    sizes, slots = (np.concatenate(x) for x in zip(*found))
+    own = np.repeat(np.arange(len(texts)), sizes)
+    label = (np.isin(slots, _marked(slots, own, toxic)).any(1) & (toxic[own] == 1)).astype(int)
     # Learn from the words around marked ones and from clean documents, up to FIT_WORDS of each.
     marks = np.concatenate([[0], np.cumsum(label)])
     at = np.arange(len(own))
@@ -151,8 +152,10 @@ def fit_chain(texts: list, toxic: np.ndarray, rounds: int = 80) -> Chain:
         chain.bias += 0.5 * slope.sum() / np.sqrt(bias_pace)
         chain.move += 0.2 * move_grad / np.sqrt(move_pace)
     chain.weight[names] = weight
-    told = (toxic == 0) | (marks[words.bounds[1:]] > marks[words.bounds[:-1]])
-    chain.curve = _fit_curve(evidence(*word_chances(texts, chain)[1:])[told], toxic[told])
+    ends = np.cumsum(sizes)
+    told = (toxic == 0) | (marks[ends] > marks[ends - sizes])
+    scores = np.concatenate([evidence(*word_chances(part, chain)[1:]) for part in parts])
+    chain.curve = _fit_curve(scores[told], toxic[told])
     return chain
 
 

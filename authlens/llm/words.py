@@ -1,13 +1,11 @@
 """Words of many texts at once, as numpy arrays of 64-bit hashes.
 
 A word is a run of bytes other than space and the control characters 9 to 13;
-letters A-Z count as a-z.  Texts are processed in blocks of bounded size, so
-memory depends on the longest single text, not on the number of rows.
+letters A-Z count as a-z.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,20 +40,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def blocks(texts: list, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
-    """Yield (index of the first text, UTF-8 texts) with about ``limit`` bytes each; null is empty."""
-    first, size, out = 0, 0, []
-    for i, text in enumerate(texts):
-        raw = (text or "").encode("utf-8", "surrogatepass")
-        if out and size + len(raw) > limit:
-            yield first, out
-            first, size, out = i, 0, []
-        out.append(raw)
-        size += len(raw) + 1
-    if out:
-        yield first, out
-
-
 @dataclass
 class Words:
     """Words of a block: byte buffer, word bounds, hashes, and each text's first word."""
