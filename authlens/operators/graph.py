@@ -38,31 +38,6 @@ def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def _both_ways(e: DataFrame) -> DataFrame:
-    return e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-        e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
-    )
-
-
-def _large_star(e: DataFrame, steps: Steps) -> DataFrame:
-    """Link every larger neighbour of ``u`` to the least node of ``u``'s neighbourhood."""
-    nb = _both_ways(e)
-    m = steps.write(nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
-    return (
-        nb.where(F.col("v") > F.col("u"))
-        .join(m, "u")
-        .select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-        .distinct()
-    )
-
-
-def _small_star(e: DataFrame, steps: Steps) -> DataFrame:
-    """Link ``u`` and its smaller neighbours to the least of them."""
-    m = steps.write(e.groupBy("hi").agg(F.min("lo").alias("m")))
-    linked = e.join(m, "hi").select(F.explode(F.array("hi", "lo")).alias("x"), "m")
-    return linked.where(F.col("x") != F.col("m")).select(F.col("x").alias("hi"), F.col("m").alias("lo")).distinct()
-
-
 def component_labels(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
     """``node, component`` for every node on a non-loop edge; component = least node.
 
@@ -73,23 +48,27 @@ def component_labels(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFr
     their own and adaptive execution can split a hub's rows over tasks.
     """
     steps = Steps(edges.sparkSession, "components")
-    last = None
-    e = _canonical(edges, a, b)
+    e = steps.write(_canonical(edges, a, b))
     for _ in range(MAX_ROUNDS):
+        around = e.selectExpr("inline(array(struct(hi AS u, lo AS v), struct(lo AS u, hi AS v)))").groupBy("u")
+        around = around.agg(F.min("v").alias("low"), F.max("v").alias("high"), F.count_if(F.expr("v < u")).alias("below"))
+        # In a star, a node has either one lesser neighbour or only greater ones.
         seen = Observation()
-        mark = F.pmod(F.xxhash64("hi", "lo"), F.lit((1 << 31) - 1))
-        e = steps.write(e.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(mark).alias("mark")))
-        steps.drop_older()
-        if seen.get == last:
+        loose = F.count_if(F.expr("below > 1 OR (below = 1 AND high > u)")).alias("loose")
+        least = steps.write(around.observe(seen, loose).select("u", F.least("low", "u").alias("m")))
+        if not seen.get.get("loose"):
             break
-        last = seen.get
-        e = _small_star(steps.write(_large_star(e, steps)), steps)
+        # Large star: the greater neighbours of a node go to the least of its neighbourhood.
+        large = steps.write(e.join(least, F.col("lo") == F.col("u")).select("hi", F.col("m").alias("lo")))
+        # Small star: a node and its lesser neighbours go to the least of them.
+        least = steps.write(large.groupBy("hi").agg(F.min("lo").alias("m")))
+        moved = large.join(least, "hi").where("lo != m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        e = steps.write(moved.unionByName(least.withColumnRenamed("m", "lo")).distinct())
+        steps.drop_older()
     else:
         raise RuntimeError("connected components did not converge")
-    # Every edge now leads to the least node of its component.
-    return e.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
-        e.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
-    )
+    steps.drop_older()
+    return least.select(F.col("u").alias("node"), F.col("m").alias("component"))
 
 
 def connected_components(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
