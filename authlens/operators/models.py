@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from authlens.functions.lines import integer_time
 from authlens.functions.windows import check_width, tumbling_start
+from authlens.operators.sketches import approx_distinct
 from authlens.session import materialize
 
 DAY = 86_400
@@ -196,8 +197,8 @@ def account_profiles(events: DataFrame) -> DataFrame:
 
     return ev.groupBy(F.col("src_user").alias("account")).agg(
         F.log1p(F.count(F.lit(1))).alias("log_events"),
-        F.log1p(F.approx_count_distinct("dst_host", 0.02)).alias("log_dst_hosts"),
-        F.log1p(F.approx_count_distinct("src_host", 0.02)).alias("log_src_hosts"),
+        F.log1p(approx_distinct("dst_host", 12)).alias("log_dst_hosts"),
+        F.log1p(approx_distinct("src_host", 12)).alias("log_src_hosts"),
         share(F.lower("status") == "fail").alias("fail_share"),
         share(F.col("logon_type") == "Network").alias("network_share"),
         share(F.col("logon_type").isin("Interactive", "RemoteInteractive", "CachedInteractive")).alias(

@@ -15,7 +15,7 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 def approx_distinct_hosts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct destination hosts per source account."""
     return sketches.approx_distinct_per(
-        events_of(spark, data_dir), "src_user", "dst_host", 0.01, ("account", "dst_hosts_estimate")
+        events_of(spark, data_dir), "src_user", "dst_host", names=("account", "dst_hosts_estimate")
     )
 
 
