@@ -1,7 +1,7 @@
 """Lines that repeat across a corpus, exactly or nearly, are kept once.
 
-A line's shingles are the 12 characters from each of its word starts, A-Z as
-a-z.  MinHash bands over them name candidates, whose exact Jaccard similarity
+A line's shingles are the 12 characters from each of its characters on, in
+lower case; a shorter line is its own shingle.  MinHash bands over them name candidates, whose exact Jaccard similarity
 is then computed; connected components of the confirmed links form groups, and
 of each group only the first line in document order stays.  Everything runs as
 DataFrame expressions.
@@ -19,6 +19,7 @@ from authlens.operators.graph import component_labels
 from authlens.session import materialize
 
 SHINGLE = 12
+PART = 64
 SIMILARITY = 0.75
 MIN_CHARACTERS = 20
 # At the threshold, 12 bands of 3 values miss a pair with a chance of about 1 in 700.
@@ -30,17 +31,30 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text", F.isnull("text"))
 
 
-def _shingle(words: str, i: str) -> Column:
-    """Hash of the shingle that starts with word ``i`` of the array ``words``."""
-    near = (F.get(F.col(words), F.col(i) + k) for k in range(3))
-    return F.xxhash64(F.substring(F.concat_ws(" ", *near), 1, SHINGLE))
+def _parts(line: Column) -> Column:
+    """``line`` in lower case, cut so that each run of 12 characters lies whole in just one part.
+
+    Finding a character takes time that grows with its position, so long lines are not searched whole.
+    """
+    cut = f"(?s)(?=(.{{{SHINGLE},{PART + SHINGLE - 1}}})).{{1,{PART}}}"
+    return F.when(F.length(line) <= PART, F.array(F.lower(line))).otherwise(F.regexp_extract_all(F.lower(line), F.lit(cut), 1))
+
+
+def _starts(part: Column) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(part) - (SHINGLE - 1), F.lit(1)))
+
+
+def _shingle_rows(lines: DataFrame) -> DataFrame:
+    """A row ``node, h`` for each shingle of each line."""
+    parts = lines.select("node", F.explode(_parts(F.col("line"))).alias("part"))
+    placed = parts.select("node", "part", F.explode(_starts(F.col("part"))).alias("i"))
+    return placed.select("node", F.xxhash64(F.substring("part", F.col("i"), SHINGLE)).alias("h"))
 
 
-def _shingle_rows(lines: DataFrame, *keys: str, line: str = "line") -> DataFrame:
-    """A row ``keys, h`` for each shingle of each line."""
-    words = lines.select(*keys, F.split(F.lower(line), " ").alias("words"))
-    placed = words.select(*keys, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("i"))
-    return placed.select(*keys, _shingle("words", "i").alias("h"))
+def _shingle_set(line: Column) -> Column:
+    """The distinct shingles of ``line``."""
+    hashes = lambda part: F.transform(_starts(part), lambda i: F.xxhash64(F.substring(part, i, SHINGLE)))
+    return F.array_distinct(F.flatten(F.transform(_parts(line), hashes)))
 
 
 def line_links(lines: DataFrame) -> DataFrame:
@@ -48,7 +62,7 @@ def line_links(lines: DataFrame) -> DataFrame:
     numbers = random.Random(5)
     # The least of h XOR c over a set picks one of its members at random, the same one in equal sets.
     least = [F.min(F.col("h").bitwiseXOR(F.lit(numbers.getrandbits(63)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    signed = _shingle_rows(lines, "node").groupBy("node").agg(*least)
+    signed = _shingle_rows(lines).groupBy("node").agg(*least)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
     buckets = signed.select("node", F.explode(F.array(*bands)).alias("key"), F.xxhash64("m0", "m5", "m10").alias("like"))
     # Link each member to the bucket's first and to the one before it: 2 (n - 1) links for n members.
@@ -62,7 +76,7 @@ def line_links(lines: DataFrame) -> DataFrame:
     )
     pairs = materialize(pairs, "line_pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _shingle_rows(lines.join(ends, "node", "left_semi"), "node").groupBy("node").agg(F.collect_set("h").alias("h"))
+    sets = lines.join(ends, "node", "left_semi").select("node", _shingle_set(F.col("line")).alias("h"))
     sets = materialize(sets, "line_shingles")
     both = pairs.join(sets.toDF("a", "p"), "a").join(sets.toDF("b", "q"), "b")
     shared = F.size(F.array_intersect("p", "q"))

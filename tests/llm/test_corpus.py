@@ -38,6 +38,18 @@ def test_repeated_lines_keep_the_first(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_without_spaces_are_compared_whole(spark):
+    rng = random.Random(6)
+    sign = lambda n: "".join(rng.choices("abcdefghijkmnpqrstuvwxyz0123456789", k=n))
+    links = [f"https://www.example.org/{sign(60)}" for _ in range(5)]
+    han = ["今天我们一起来看看这个地方的" + "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(40)) for _ in range(5)]
+    long = sign(300)
+    texts = [*links, *han, long, long[:-1] + "#", long[150:] + long[:150], links[0].upper()]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)
+    gone = {r.doc_id for r in drop_repeated_lines(docs).where("n_removed > 0").collect()}
+    assert gone == {11, 12, 13}
+
+
 def test_fingerprints_estimate_and_merge(spark):
     rng = random.Random(3)
     a, b, c = (_text(rng, 600) for _ in range(3))
