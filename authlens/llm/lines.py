@@ -10,8 +10,9 @@ DataFrame expressions.
 from __future__ import annotations
 
 import random
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.llm.columns import once
@@ -24,6 +25,8 @@ SIMILARITY = 0.75
 MIN_CHARACTERS = 20
 # At the threshold, 12 bands of 3 values miss a pair with a chance of about 1 in 700.
 BANDS, ROWS = 12, 3
+SMALL_BUCKET = 16
+FAR = 2 * SIMILARITY - 1  # two lines less alike than this share no similar line
 
 
 def _row_key() -> Column:
@@ -57,30 +60,74 @@ def _shingle_set(line: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(_parts(line), hashes)))
 
 
-def line_links(lines: DataFrame) -> DataFrame:
-    """Confirmed links ``a, b`` between distinct lines ``node, line``."""
+def _buckets(lines: DataFrame) -> DataFrame:
+    """``key, node``: lines whose MinHash values agree in a band share a key; lines alone in theirs are left out."""
     numbers = random.Random(5)
     # The least of h XOR c over a set picks one of its members at random, the same one in equal sets.
     least = [F.min(F.col("h").bitwiseXOR(F.lit(numbers.getrandbits(63)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     signed = _shingle_rows(lines).groupBy("node").agg(*least)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
-    buckets = signed.select("node", F.explode(F.array(*bands)).alias("key"), F.xxhash64("m0", "m5", "m10").alias("like"))
-    # Link each member to the bucket's first and to the one before it: 2 (n - 1) links for n members.
-    order = Window.partitionBy("key").orderBy("like", "node")
-    met = buckets.select("node", F.first("node").over(order).alias("first"), F.lag("node").over(order).alias("before"))
-    pairs = (
-        met.where("before IS NOT NULL")
-        .select(F.col("node").alias("x"), F.explode(F.array("first", "before")).alias("y"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
-    pairs = materialize(pairs, "line_pairs")
+    signed = materialize(signed.select("node", F.array(*bands).alias("bands")), "line_bands")
+    placed = signed.select("node", F.explode("bands").alias("key"))
+    shared = materialize(placed.groupBy("key").agg(F.count("node").alias("n")).where("n > 1").select("key"), "line_keys")
+    return materialize(placed.join(shared, "key").select("key", "node"), "line_buckets")
+
+
+def _compare(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs ``a, b, n`` with their exact Jaccard similarity ``alike``, as far as it may matter for a link."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = lines.join(ends, "node", "left_semi").select("node", _shingle_set(F.col("line")).alias("h"))
-    sets = materialize(sets, "line_shingles")
+    sets = materialize(lines.join(ends, "node", "left_semi").select("node", _shingle_set(F.col("line")).alias("h")), "line_shingles")
     both = pairs.join(sets.toDF("a", "p"), "a").join(sets.toDF("b", "q"), "b")
-    shared = F.size(F.array_intersect("p", "q"))
-    return both.where(shared >= SIMILARITY * (F.size("p") + F.size("q") - shared)).select("a", "b")
+    both = both.select("a", "b", "n", F.size(F.array_intersect("p", "q")).alias("shared"), (F.size("p") + F.size("q")).alias("sizes"))
+    return both.select("a", "b", "n", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("alike")).where(F.col("alike") >= FAR)
+
+
+def line_groups(lines: DataFrame) -> DataFrame:
+    """``node, component`` of the distinct lines ``node, line`` that are linked with another.
+
+    The groups are those that comparing all pairs of every bucket would give.
+    Small buckets do compare all pairs.  In a large one all members meet a few
+    heads; heads and what is linked to them leave, and the rest goes on with
+    four times as many heads.  A line that left may still be similar to one
+    that stayed.  Since 1 - Jaccard is a metric, the second must then be fairly
+    near the first one's head too; such pairs are compared at the end, unless
+    links join them anyway.
+    """
+    left = _buckets(lines)
+    lines = materialize(lines.join(left.select("node").distinct(), "node", "left_semi"), "met_lines")
+    pair = (F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
+    large = F.col("n") > SMALL_BUCKET
+    linked = F.col("alike") >= SIMILARITY
+    near, seats = [], 1
+    while True:
+        sizes = materialize(left.groupBy("key").agg(F.count("node").alias("n")).where("n > 1"), "bucket_sizes")
+        if near and sizes.isEmpty():
+            break
+        seat = F.when(large, F.pmod(F.xxhash64("node"), F.lit(seats))).otherwise(F.col("node"))
+        heads = left.join(sizes, "key").groupBy("key", "n", seat.alias("seat")).agg(F.min("node").alias("head"))
+        heads = materialize(heads.drop("seat"), "bucket_heads")
+        met = left.join(heads, "key").where("node != head").select("key", "node", "n", *pair)
+        pairs = materialize(met.groupBy("a", "b").agg(F.max("n").alias("n")), "line_pairs")
+        near.append(materialize(_compare(pairs, lines), "near_lines"))
+        done = met.where(large).join(near[-1].where(linked).select("a", "b"), ["a", "b"]).select("key", "node")
+        done = done.unionByName(heads.select("key", F.col("head").alias("node"))).distinct()
+        left = left.join(sizes.where(large), "key", "left_semi").join(done, ["key", "node"], "left_anti")
+        left = materialize(left, "line_buckets")
+        seats *= 4
+    near = reduce(DataFrame.unionByName, near)
+    links = near.where(linked).select("a", "b")
+    groups = materialize(component_labels(links, "a", "b"), "line_groups")
+    met = near.where(large).selectExpr("inline(array(struct(a AS head, b AS node, alike), struct(b AS head, a AS node, alike)))")
+    label = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+    apart = met.where(~linked).join(label("head"), "head").join(label("node"), "node", "left")
+    apart = apart.where("NOT head_group <=> node_group").select("head", F.col("node").alias("other"), F.col("alike").alias("less"))
+    late = met.where(linked).join(materialize(apart.distinct(), "lines_apart"), "head").where(F.col("alike") - F.col("less") <= 1 - SIMILARITY)
+    late = late.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    late = materialize(late.withColumn("n", F.lit(0)), "line_pairs")
+    if late.isEmpty():
+        return groups
+    found = materialize(_compare(late, lines).where(linked).select("a", "b"), "line_links")
+    return groups if found.isEmpty() else component_labels(links.unionByName(found), "a", "b")
 
 
 def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFrame:
@@ -94,8 +141,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -
     split = docs.select(_row_key().alias("_row"), "doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     split = split.where(F.length("line") >= min_characters).withColumn("node", F.xxhash64(F.lower("line")))
     lines = split.groupBy("node").agg(F.first("line").alias("line"))
-    links = materialize(line_links(lines), "line_links")
-    groups = component_labels(links, "a", "b")
+    groups = line_groups(lines)
     place = F.struct("doc_id", "_row", "pos").alias("place")
     placed = split.select("node", place).join(groups, "node", "left")
     placed = materialize(placed.select(F.coalesce("component", "node").alias("group"), "place"), "line_places")

@@ -50,6 +50,25 @@ def test_lines_without_spaces_are_compared_whole(spark):
     assert gone == {11, 12, 13}
 
 
+def test_lines_of_many_groups_with_much_in_common(spark):
+    rng = random.Random(7)
+    common, texts = _text(rng, 62), []
+    for _ in range(60):
+        own = _text(rng, 8)
+        texts += [f"{common} {own} {_text(rng, 6)}" for _ in range(2)]
+    rng.shuffle(texts)
+    parts = [{t[i : i + 12] for i in range(len(t) - 11)} for t in texts]
+    first = list(range(len(texts)))
+    for i, p in enumerate(parts):
+        for j, q in enumerate(parts[:i]):
+            if len(p & q) >= 0.75 * len(p | q):
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)
+    kept = {r.doc_id for r in drop_repeated_lines(docs).where("n_removed = 0").collect()}
+    assert 30 < len(set(first)) < 110 and kept == set(first)
+
+
 def test_fingerprints_estimate_and_merge(spark):
     rng = random.Random(3)
     a, b, c = (_text(rng, 600) for _ in range(3))
