@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.llm.batches import map_texts
-from authlens.llm.words import split_words
+from authlens.llm.words import mix, split_words
 
 STEPS = 14
 SAMPLED = 9
@@ -28,29 +28,33 @@ FILTER_BITS = 20
 CHUNK = 1 << 16
 
 
+def repetitions(recall: float, edits: float, words: int) -> int:
+    """Walks needed so that an item of ``words`` words, a share ``edits`` of them changed, is found.
 
-def repetitions(recall: float, edits: float) -> int:
-    """Walks needed so that an item with a share ``edits`` of its words changed is found.
-
-    An item of the least usual length, 14 words, offers about 7 windows; a
-    window agrees when the words it moves over, about half the steps, are whole.
+    A window agrees when the words it moves over, about 8, are whole.  Windows
+    overlap, so those of an item count as one independent window per 7 words.
     """
-    whole = (1 - edits) ** (STEPS / 2)
-    found = 1 - (1 - whole) ** 2  # the windows overlap, so they count as two independent ones
-    return int(np.clip(np.ceil(np.log(1 - recall) / np.log(1 - found)), 1, 4))
+    whole = (1 - edits) ** MIN_WORDS
+    return max(1, int(np.ceil(np.log(1 - recall) / np.log(1 - whole) / max(1, words / 7))))
+
+
+def shortest(texts: list[str]) -> int:
+    """Words of the shortest text that is long enough to be searched for."""
+    sizes = np.diff(split_words([t.encode("utf-8", "surrogatepass") for t in texts], signs=False).bounds) if texts else np.empty(0)
+    return int(min(sizes[sizes >= MIN_WORDS], default=MIN_WORDS))
 
 
 def walk_keys(words: np.ndarray, start: np.ndarray, repetition: int) -> tuple[np.ndarray, np.ndarray]:
     """Key of the walk from each ``start`` and the last place it reads."""
     sampled = np.sort(np.random.Generator(np.random.PCG64(repetition)).permutation(STEPS)[:SAMPLED])
     factor = np.random.Generator(np.random.PCG64(99 + repetition)).integers(1, 1 << 63, STEPS, dtype=np.uint64) | np.uint64(1)
+    moves = mix(words + np.uint64(repetition * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
     at, key = start.copy(), np.zeros(len(start), dtype=np.uint64)
     for step in range(sampled[-1] + 1):
-        word = words[at]
         if step in sampled:
-            key += word * factor[step]
+            key += words[at] * factor[step]
         if step < sampled[-1]:
-            at += ((word >> np.uint64(16 * repetition + step)) & np.uint64(1)).astype(np.int64)
+            at += ((moves[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
     return key ^ (key >> np.uint64(31)), at
 
 
@@ -111,11 +115,11 @@ def find_items(texts: list, items: Items, edits: float) -> tuple[list, list]:
     spots = set()
     for r in range(items.repeats if items.ids else 0):
         for lo in range(0, n, CHUNK):
-            start = np.arange(lo, min(lo + CHUNK, n))
-            key, _ = walk_keys(code, start, r)
+            start = np.arange(min(CHUNK, n - lo))
+            key, _ = walk_keys(code[lo : lo + CHUNK + STEPS], start, r)
             hit = np.flatnonzero(items.maybe[r][(key >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
             a, b = (np.searchsorted(items.keys[r], key[hit], side) for side in ("left", "right"))
-            for at, x, y in zip(start[hit[b > a]].tolist(), a[b > a].tolist(), b[b > a].tolist()):
+            for at, x, y in zip((lo + hit[b > a]).tolist(), a[b > a].tolist(), b[b > a].tolist()):
                 spots.update((int(i), (at - int(o)) // 4) for i, o in items.places[r][x:y])
     best: dict[tuple[int, int], int] = {}
     for i, near in spots:
@@ -153,7 +157,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2, reca
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         rows.sort(key=lambda r: (r.item_id, r.text))
-        index = Items([r.item_id for r in rows], [r.text for r in rows], repetitions(recall, edits))
+        texts = [r.text for r in rows]
+        index = Items([r.item_id for r in rows], texts, repetitions(recall, edits, shortest(texts)))
         sent = docs.sparkSession.sparkContext.broadcast(index)
         part = map_texts(
             docs, lambda texts, sent=sent: find_items(texts, sent.value, edits), f"item_id {kind}, edits int, n_words int"

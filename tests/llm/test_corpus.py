@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from authlens.llm import fingerprints, secrets
+from authlens.llm.decontamination import leaked_items
 from authlens.llm.lines import drop_repeated_lines
 from authlens.llm.near_duplicates import near_duplicates
 
@@ -69,6 +70,20 @@ def test_lines_of_many_groups_with_much_in_common(spark):
     assert 30 < len(set(first)) < 110 and kept == set(first)
 
 
+def test_short_items_with_replaced_words_are_found(spark):
+    rng = random.Random(8)
+    for size, replaced in ((8, 1), (15, 3)):
+        items, docs = [], []
+        for i in range(400):
+            words = _text(rng, size).split()
+            items.append((i, " ".join(words)))
+            for k in rng.sample(range(size), replaced):
+                words[k] = "changed"
+            docs.append((i, f"{_text(rng, 20)} {' '.join(words)} {_text(rng, 20)}", None, 1))
+        found = leaked_items(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+        assert found.where("doc_id = item_id").count() >= 0.98 * len(items)
+
+
 def test_fingerprints_estimate_and_merge(spark):
     rng = random.Random(3)
     a, b, c = (_text(rng, 600) for _ in range(3))
