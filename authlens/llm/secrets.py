@@ -21,7 +21,10 @@ NAMED = r"(?i)(token|secret|passw|api.?key|access.?key|credential|bearer)"
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """``doc_id, word_no, finding, before, path`` for every candidate; null text has none."""
+    """``doc_id, word_no, run_no, finding, before, path`` for every candidate; null text has none.
+
+    A word between white space can hold several, numbered by ``run_no``.
+    """
     split = F.split(F.col("text").cast("string"), r"[\x20\t-\r]+")
     long = lambda words: F.filter(
         F.transform(
@@ -42,14 +45,21 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         (F.col(path).cast("string") if path in docs.columns else F.lit("")).alias("path"),
         F.explode(once(split, long)).alias("found"),
     )
-    run = F.regexp_extract("found.word", f"[A-Za-z0-9+/_=-]{{{MIN_CHARACTERS},}}", 0)
+    # Each match starts where the last one ended: the text up to the next run, and the run.
+    pattern = F.lit(f"(?s)\\G(.*?)([A-Za-z0-9+/_=-]{{{MIN_CHARACTERS},}})")
+    gaps, runs = (F.regexp_extract_all("found.word", pattern, F.lit(group)) for group in (1, 2))
+    found = found.select("doc_id", "path", "found", gaps.alias("gaps"), runs.alias("runs"))
+    found = found.select("*", F.posexplode("runs").alias("run_no", "finding"))
+    gap = F.get("gaps", F.col("run_no"))
+    later = F.concat(F.get("runs", F.col("run_no") - 1), gap)
     return found.select(
         "doc_id",
         F.col("found.word_no").alias("word_no"),
-        run.alias("finding"),
-        F.concat_ws(" ", "found.before", F.split_part("found.word", run, F.lit(1))).alias("before"),
+        "run_no",
+        "finding",
+        F.when(F.col("run_no") == 0, F.concat_ws(" ", "found.before", gap)).otherwise(later).alias("before"),
         F.coalesce("path", F.lit("")).alias("path"),
-    ).where("finding <> ''")
+    )
 
 
 def features(dictionary: list[str]) -> list[Column]:
@@ -77,7 +87,7 @@ def frequent_words(docs: DataFrame, words: int = DICTIONARY_WORDS) -> list[str]:
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame, dictionary: list[str], path: str = "source") -> DataFrame:
-    """``doc_id, word_no, n_chars, hint, score`` for candidates that the forest takes for secrets.
+    """``doc_id, word_no, run_no, n_chars, hint, score`` for candidates that the forest takes for secrets.
 
     ``labelled`` has the columns of :func:`candidates` and ``secret`` (0 or 1);
     about ``FIT_FINDINGS`` of its rows, chosen by hash, are used.  Without
@@ -91,10 +101,12 @@ def find_secrets(docs: DataFrame, labelled: DataFrame, dictionary: list[str], pa
     rows = chosen.select("secret", *(c.cast("double").alias(f"f{i}") for i, c in enumerate(columns))).collect()
     rows.sort()
     forest = fit_forest([tuple(r)[1:] for r in rows], [int(r.secret) for r in rows])
-    named = candidates(docs, path).select("doc_id", "word_no", "finding", *(c.alias(f"f{i}") for i, c in enumerate(columns)))
+    named = candidates(docs, path).select(
+        "doc_id", "word_no", "run_no", "finding", *(c.alias(f"f{i}") for i, c in enumerate(columns))
+    )
     scored = named.withColumn("score", forest_score(forest, [F.col(f"f{i}") for i in range(len(columns))]))
     return scored.where("score >= 0.5").select(
-        "doc_id", "word_no", F.length("finding").alias("n_chars"), F.substring("finding", 1, 4).alias("hint"), "score"
+        "doc_id", "word_no", "run_no", F.length("finding").alias("n_chars"), F.substring("finding", 1, 4).alias("hint"), "score"
     )
 
 

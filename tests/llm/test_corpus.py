@@ -112,3 +112,16 @@ def test_secrets_are_told_from_long_words(spark):
     labelled = secrets.label_by_name(found).where("doc_id < 150")
     got = {r.doc_id for r in secrets.find_secrets(docs, labelled, ["see", "here"]).collect()}
     assert got == {i for i in range(300) if i % 3 == 0}
+
+
+def test_every_long_run_of_a_word_is_a_candidate(spark):
+    # Made-up credentials.
+    text = 'see {"access_token_value":"ghp_0123456789abcdefXYZ","id":"short","api_key":"AKfedcba9876543210"} end'
+    docs = spark.createDataFrame([(1, text, None, 1), (2, "key: 0123456789abcdef", None, 1)], SCHEMA)
+    got = {(r.doc_id, r.finding): r.before for r in secrets.candidates(docs).collect()}
+    assert got == {
+        (1, "access_token_value"): 'see {"',
+        (1, "ghp_0123456789abcdefXYZ"): 'access_token_value":"',
+        (1, "AKfedcba9876543210"): 'ghp_0123456789abcdefXYZ","id":"short","api_key":"',
+        (2, "0123456789abcdef"): "key: ",
+    }
