@@ -32,10 +32,10 @@ def repetitions(recall: float, edits: float, words: int) -> int:
     """Walks needed so that an item of ``words`` words, a share ``edits`` of them changed, is found.
 
     A window agrees when the words it moves over, about 8, are whole.  Windows
-    overlap, so those of an item count as one independent window per 7 words.
+    overlap, so those of an item count as one independent window per full 7 words.
     """
     whole = (1 - edits) ** MIN_WORDS
-    return max(1, int(np.ceil(np.log(1 - recall) / np.log(1 - whole) / max(1, words / 7))))
+    return max(1, int(np.ceil(np.log(1 - recall) / np.log(1 - whole) / max(1, words // 7))))
 
 
 def shortest(texts: list[str]) -> int:
