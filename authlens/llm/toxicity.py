@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.llm.batches import map_texts
-from authlens.llm.words import Words, split_words
+from authlens.llm.words import Words, mix, split_words
 
 FIT_DOCUMENTS = 2_500
 FIT_CHARACTERS = 100_000
@@ -110,7 +110,13 @@ def _marked(slots: np.ndarray, own: np.ndarray, toxic: np.ndarray) -> np.ndarray
     return names[(gain > 18) & (rate > 0.8)]
 
 
-def fit_chain(texts: list, toxic: np.ndarray, rounds: int = 80) -> Chain:
+def _spread(among: np.ndarray, limit: int) -> np.ndarray:
+    """About ``limit`` of the places marked in ``among``, as stretches of 32 chosen by a hash over all."""
+    stretch = mix(np.arange(len(among), dtype=np.uint64) // np.uint64(32) + np.uint64(1))
+    return among & (stretch / 2.0**64 <= limit / max(among.sum(), 1))
+
+
+def fit_chain(texts: list, toxic: np.ndarray, rounds: int = 80, fit_words: int = FIT_WORDS) -> Chain:
     """Fit the chain on tokens marked by the labels of their documents."""
     chain = Chain(np.zeros(SLOTS, dtype=np.float32), -4.0, np.zeros((2, 2)))
     if not len(texts) or toxic.min() == toxic.max():
@@ -122,12 +128,12 @@ def fit_chain(texts: list, toxic: np.ndarray, rounds: int = 80) -> Chain:
     sizes, slots = (np.concatenate(x) for x in zip(*found))
     own = np.repeat(np.arange(len(texts)), sizes)
     label = (np.isin(slots, _marked(slots, own, toxic)).any(1) & (toxic[own] == 1)).astype(int)
-    # Learn from the words around marked ones and from clean documents, up to FIT_WORDS of each.
+    # Learn from the words around marked ones and from clean documents, about fit_words of each.
     marks = np.concatenate([[0], np.cumsum(label)])
     at = np.arange(len(own))
     near = marks[np.minimum(at + 9, len(own))] > marks[np.maximum(at - 8, 0)]
     clean = toxic[own] == 0
-    use = (near & ~clean & (np.cumsum(near & ~clean) <= FIT_WORDS)) | (clean & (np.cumsum(clean) <= FIT_WORDS))
+    use = _spread(near & ~clean, fit_words) | _spread(clean, fit_words)
     first = np.flatnonzero((np.diff(own[use], prepend=-1) != 0) | (np.diff(at[use], prepend=-2) != 1))
     label = label[use]
     names, slots = np.unique(slots[use], return_inverse=True)
@@ -180,11 +186,15 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit_toxicity(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS, fit_characters: int = FIT_CHARACTERS) -> Chain:
+def fit_toxicity(
+    labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS, fit_characters: int = FIT_CHARACTERS, fit_words: int = FIT_WORDS
+) -> Chain:
     """Fit on rows of ``doc_id, text, toxic``.
 
     About ``fit_documents`` rows, chosen by a hash of ``doc_id``, come to the
     Spark driver; those over ``fit_characters`` long are passed over.
+    Of their words, about ``fit_words`` clean ones and as many near toxic ones,
+    spread over all these documents, are learned from.
     """
     known = labelled.where(
         F.col("toxic").isin(0, 1) & F.col("text").isNotNull() & (F.length("text") <= fit_characters)
@@ -192,7 +202,7 @@ def fit_toxicity(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS, fit_ch
     share = min(1.0, fit_documents / max(labelled.where(F.col("toxic").isNotNull()).count(), 1))
     rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).toPandas()
     rows = rows.sort_values(["doc_id", "text"], ignore_index=True)
-    return fit_chain(rows.text.tolist(), rows.toxic.to_numpy())
+    return fit_chain(rows.text.tolist(), rows.toxic.to_numpy(), fit_words=fit_words)
 
 
 def toxicity(docs: DataFrame, chain: Chain, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -140,3 +140,12 @@ def test_shingle_sets_of_short_and_odd_texts():
     sets = shingle_sets(["A b  c", "a\tB c", None, "", "one two three four five six", "one two three four five"])
     assert [len(s) for s in sets] == [1, 1, 0, 0, 2, 1]
     assert sets[0].tolist() == sets[1].tolist()
+
+
+def test_toxicity_learns_from_all_clean_documents():
+    rng = random.Random(9)
+    early, late = (["".join(rng.choices(letters, k=6)) for _ in range(50)] for letters in ("abcdefgh", "mnopqrst"))
+    texts = [" ".join(rng.choices(early, k=2500)) for _ in range(70)] + [" ".join(rng.choices(late, k=2500)) for _ in range(10)]
+    bad = [" ".join([*rng.choices(early, k=20), "vuxwyz", *rng.choices(early, k=20)]) for _ in range(40)]
+    chain = toxicity.fit_chain(bad + texts, np.array([1] * len(bad) + [0] * len(texts)), rounds=2)
+    assert (chain.weight[toxicity.features([" ".join(late)])[2]] != 0).mean() > 0.5
