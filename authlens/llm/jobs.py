@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authlens.llm.clusters import centroid_clusters
 from authlens.llm.decontamination import leaked_items
+from authlens.llm.divergence import source_divergence
 from authlens.llm.languages import language_mixture
 from authlens.llm.lines import drop_repeated_lines
 from authlens.llm.near_duplicates import near_duplicates
 from authlens.llm.packing import pack_documents
 from authlens.llm.personal import personal_data
+from authlens.llm.scoring import text_likelihood
 from authlens.llm.secrets import candidates, find_secrets, frequent_words, label_by_name
 from authlens.llm.tokens import token_counts
 from authlens.llm.toxicity import fit_toxicity, toxicity
@@ -85,3 +88,20 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 512 tokens."""
     return token_counts(read_table(spark, data_dir, "documents"))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words set each apart."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding with its cluster and how tight the clusters are."""
+    return centroid_clusters(read_table(spark, data_dir, "embeddings"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = text_likelihood(docs, docs.where(_fold(7) != 2))
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
