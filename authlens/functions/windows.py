@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ticks up to this far from zero have windows; the rest of BIGINT leaves room for any width.
-WINDOWED_TICKS = 1 << 62
+# The greatest BIGINT; a window that ends beyond it cannot be reported.
+LAST_TICK = (1 << 63) - 1
 
 
 def tumbling_start(t: Column | str, width: int) -> Column:
-    """``floor(t / width) * width``, correct for negative ticks too."""
+    """``floor(t / width) * width``, correct for negative ticks too; null where that is below a BIGINT."""
     c = F.col(t) if isinstance(t, str) else t
-    return c - F.pmod(c, F.lit(int(width)))
-
-
-def windowed_tick(t: Column) -> Column:
-    """``t`` where windows around it fit a BIGINT, else null."""
-    return F.when(t.between(-WINDOWED_TICKS, WINDOWED_TICKS), t)
+    return F.try_subtract(c, F.pmod(c, F.lit(int(width))))
 
 
 def check_width(width: int, name: str = "width") -> int:

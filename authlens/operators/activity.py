@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authlens.functions.keys import access_key
-from authlens.functions.windows import check_width, tumbling_start
-from authlens.operators.windows import with_tick
+from authlens.functions.windows import LAST_TICK, check_width, tumbling_start
+from authlens.operators.windows import with_tick, with_window_start
 from authlens.session import materialize
 from authlens.sources.sinks import cap_rows
 
@@ -25,7 +25,7 @@ def _accesses(events: DataFrame) -> DataFrame:
 def access_counts_per_window(events: DataFrame, width: int) -> DataFrame:
     """Events per half-open window and access key."""
     w = check_width(width)
-    ev = with_tick(_accesses(events)).withColumn("window_start", tumbling_start("_t", w))
+    ev = with_window_start(_accesses(events), w)
     return (
         ev.groupBy("window_start", "access")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -58,9 +58,10 @@ def sliding_access_counts(events: DataFrame, width: int, step: int) -> DataFrame
     )
     spread = slots.select(
         "access", "_n", "_slot", F.explode(F.sequence(F.lit(0), F.lit(per - 1))).alias("_j")
-    ).withColumn("window_start", F.col("_slot") - F.col("_j") * s)
+    ).withColumn("window_start", F.try_subtract("_slot", F.col("_j") * s))
     return (
-        spread.groupBy("window_start", "access")
+        spread.where(F.col("window_start") <= LAST_TICK - w)
+        .groupBy("window_start", "access")
         .agg(F.sum("_n").alias("count"))
         .select("window_start", (F.col("window_start") + w).alias("window_end"), "access", "count")
     )
@@ -92,7 +93,7 @@ def _is_failure(status: str = "status"):
 def failed_logon_counts(events: DataFrame, width: int) -> DataFrame:
     """Attempts and failures per account and half-open window."""
     w = check_width(width)
-    ev = with_tick(events).withColumn("window_start", tumbling_start("_t", w))
+    ev = with_window_start(events, w)
     return ev.groupBy(F.col("src_user").alias("account"), "window_start").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(_is_failure(), 1)).alias("failures"),
@@ -102,7 +103,7 @@ def failed_logon_counts(events: DataFrame, width: int) -> DataFrame:
 def failed_logon_bursts(events: DataFrame, width: int, k: int = 20) -> DataFrame:
     """Account windows with at least ``k`` failures, and their distinct targets."""
     w = check_width(width)
-    ev = with_tick(events.where(_is_failure())).withColumn("window_start", tumbling_start("_t", w))
+    ev = with_window_start(events.where(_is_failure()), w)
     agg = ev.groupBy(F.col("src_user").alias("account"), "window_start").agg(
         F.count(F.lit(1)).alias("failures"),
         F.countDistinct("dst_host").alias("distinct_dst_hosts"),
@@ -197,7 +198,7 @@ def account_sessions(events: DataFrame, gap: int = 1800, chunk: int = 86_400) ->
     ticks = ticks.join(blocks.select("account", "blk", "_prev_last"), ["account", "blk"])
     prev = F.coalesce("_prev", "_prev_last")
     ticks = ticks.withColumn(
-        "_start", F.when(prev.isNull() | (F.col("t") - prev > g), F.col("t"))
+        "_start", F.when(F.coalesce(F.try_subtract("t", prev) > g, F.lit(True)), F.col("t"))
     )
     running = in_blk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ticks = ticks.withColumn("_local", F.max("_start").over(running))

@@ -20,14 +20,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.lines import integer_time
-from authlens.functions.windows import check_width, tumbling_start, windowed_tick
+from authlens.functions.windows import LAST_TICK, check_width, tumbling_start
+from authlens.session import materialize
 
 BOUNDS = ("half_open", "strict")
 
 
 def with_tick(events: DataFrame, time_col: str = "time", name: str = "_t") -> DataFrame:
-    """Add the integer tick ``name`` and keep only events that have one, and windows around it."""
-    return events.withColumn(name, windowed_tick(integer_time(time_col))).where(F.col(name).isNotNull())
+    """Add the integer tick ``name`` and keep only events that have one."""
+    return events.withColumn(name, integer_time(time_col)).where(F.col(name).isNotNull())
+
+
+def with_window_start(events: DataFrame, width: int, time_col: str = "time") -> DataFrame:
+    """Add ``window_start`` of the half-open window that holds each event's integer tick.
+
+    Events without an integer tick drop out, as do windows whose bounds exceed a BIGINT.
+    """
+    w = check_width(width)
+    placed = events.withColumn("window_start", tumbling_start(integer_time(time_col), w))
+    return placed.where(F.col("window_start") <= LAST_TICK - w)
 
 
 def time_horizon(events: DataFrame, time_col: str = "time") -> DataFrame:
@@ -65,25 +76,32 @@ def assign_windows(
     w = check_width(width)
     if bounds not in BOUNDS:
         raise ValueError(f"bounds must be one of {BOUNDS}")
-    ticked = with_tick(events, time_col)
-    start = tumbling_start(F.col("_t"), w)
+    placed = with_window_start(events, w, time_col).withColumn("window_end", F.col("window_start") + w)
     if bounds == "half_open":
-        keep = F.lit(True)
-    else:
-        m = horizon_value(events, time_col)
-        keep = (F.col("_t") > 0) & (F.col("_t") != start) & (start + F.lit(w) < m)
-    return (
-        ticked.where(keep)
-        .withColumn("window_start", start)
-        .withColumn("window_end", start + F.lit(w))
-        .drop("_t")
-    )
+        return placed
+    inside = (F.col("window_start") >= 0) & (integer_time(time_col) != F.col("window_start"))
+    return placed.where(inside & (F.col("window_end") < horizon_value(events, time_col)))
 
 
 def window_counts(events: DataFrame, width: int, bounds: str = "half_open") -> DataFrame:
-    """Events per window: ``window_start, window_end, count`` (windows with events only)."""
-    return (
-        assign_windows(events.select("time"), width, bounds)
-        .groupBy("window_start", "window_end")
-        .agg(F.count(F.lit(1)).alias("count"))
+    """Events per window: ``window_start, window_end, count`` (windows with events only).
+
+    The strict rule reads the log once too: each window's greatest time text
+    stands beside its count, and the horizon is the greatest of those.
+    """
+    if bounds == "half_open":
+        placed = assign_windows(events.select("time"), width, bounds)
+        return placed.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
+    if bounds not in BOUNDS:
+        raise ValueError(f"bounds must be one of {BOUNDS}")
+    w = check_width(width)
+    ticks = events.select("time", integer_time("time").alias("_t"))
+    # Integer times without a window of their own still count for the horizon.
+    per = ticks.groupBy(tumbling_start("_t", w).alias("window_start")).agg(
+        F.max(F.when(F.col("_t").isNotNull(), F.col("time"))).alias("_latest"),
+        F.count_if(F.pmod("_t", F.lit(w)) != 0).alias("count"),
     )
+    per = materialize(per, "window_counts")  # else each of the two uses below would scan the log
+    horizon = per.select(F.max("_latest").cast("long")).scalar()
+    kept = per.where((F.col("window_start") >= 0) & (F.col("count") > 0) & (F.try_add("window_start", F.lit(w)) < horizon))
+    return kept.select("window_start", (F.col("window_start") + w).alias("window_end"), "count")

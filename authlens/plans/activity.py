@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authlens.functions.windows import tumbling_start
 from authlens.operators import activity, enrich
 from authlens.operators.relations import pair_counts
-from authlens.operators.windows import with_tick
+from authlens.operators.windows import with_tick, with_window_start
 from authlens.plans.core import events_of
 from authlens.plans.sql import EVENTS_CTE
 from authlens.sources.tables import read_table
@@ -246,7 +245,7 @@ def windowed_outcome_counts(spark: SparkSession, data_dir: str, width: int = HOU
     windows, so a change in an account's logon outcomes shows up when it
     happens.
     """
-    ev = with_tick(events_of(spark, data_dir)).withColumn("window_start", tumbling_start("_t", width))
+    ev = with_window_start(events_of(spark, data_dir), width)
     counts = pair_counts(ev, "src_user", "orientation", "status", by=["window_start"], names=("account", "outcome"))
     return counts.select(
         "account", "window_start", (counts["window_start"] + width).alias("window_end"), "outcome", "count"

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from authlens.operators import access as acc
-from authlens.operators import ingest, relations, reports, sweep, windows
+from authlens.operators import activity, ingest, relations, reports, sweep, windows
 
 # Made-up log lines for the test (accounts, hosts and times are invented).
 GOLDEN = [
@@ -127,6 +127,30 @@ def test_strict_window_losses(spark, ts, width, kept):
     assert times(windows.assign_windows(ev, width, "strict")) == kept
 
 
+def test_extreme_ticks_count_where_their_window_fits(spark):
+    late, last, early = 9 * 10**18 + 1, 2**63 - 1, -(2**63)
+    ev = events(spark, [f"{t},u,u,a,b,k,n,o,Fail" for t in (late, last, early, "9" * 30, 5)])
+    half = {r.window_start: r["count"] for r in windows.window_counts(ev, 3600, "half_open").collect()}
+    assert half == {late // 3600 * 3600: 1, 0: 1}
+    seen = activity.first_seen_user_host(ev).first()
+    assert (seen.first_time, seen.last_time, seen.events) == (early, last, 4)
+    per = activity.access_counts_per_window(ev, 3600)
+    assert {r.window_start: r["count"] for r in per.collect()} == half
+    assert activity.failed_logon_bursts(ev, 3600, 1).count() == 2
+    assert activity.sliding_access_counts(ev, 3600, 1800).count() == 4
+    assert activity.account_sessions(ev).count() == 4
+    strict = windows.assign_windows(ev, 3600, "strict")
+    assert times(strict) == [5, late]
+    assert windows.window_counts(ev, 3600, "strict").count() == 2
+
+
+@pytest.mark.parametrize("ts", [["0", "1", "3", "4", "9"], ["1", "x", "5.5", "9"], ["-5", "-1"], ["7"], ["x"]])
+def test_strict_counts_equal_strict_events(spark, ts):
+    ev = events(spark, [f"{t},u,u,a,b,k,n,o,s" for t in ts])
+    want = windows.assign_windows(ev, 3, "strict").groupBy("window_start", "window_end").count().collect()
+    assert sorted(want) == sorted(windows.window_counts(ev, 3, "strict").collect())
+
+
 def test_width_and_empty_log(spark):
     ev = events(spark, GOLDEN)
     with pytest.raises(ValueError):
