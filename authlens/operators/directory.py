@@ -14,10 +14,12 @@ latest non-null department and enabled flag among the upserts after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from authlens.operators.ordered import BLOCK, in_blocks, with_latest
 from authlens.schema import DIRECTORY_SCHEMA
+from authlens.session import materialize
 
 DIRECTORY_COLUMNS = [f.name for f in DIRECTORY_SCHEMA.fields]
 
@@ -52,3 +54,48 @@ def apply_changes(directory: DataFrame, changes: DataFrame) -> DataFrame:
         F.when(keeps_base, F.col("tags")).alias("tags"),
         F.when(keeps_base, F.col("created_at")).alias("created_at"),
     )
+
+
+def account_states(directory: DataFrame, changes: DataFrame) -> DataFrame:
+    """What is known of each account after the snapshot and after every change to it.
+
+    Columns ``account, changed_at, change_id, present, department, enabled``;
+    the snapshot has a null ``changed_at``.  An attribute holds the latest value
+    that an upsert set since the account was last deleted.  The rows stay in
+    blocks of :mod:`authlens.operators.ordered`.
+    """
+    order = ["changed_at", "change_id"]
+    listed = directory.select(
+        "account", F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("long").alias("change_id"),
+        F.lit(True).alias("present"), "department", "enabled",
+    )
+    op = F.lower(F.trim("op"))
+    told = changes.where(op.isin("upsert", "delete")).select(
+        "account", "changed_at", F.col("change_id").cast("long").alias("change_id"), (op == "upsert").alias("present"), "department", "enabled"
+    )
+    rows = in_blocks(listed.unionByName(told), "account", ["changed_at"])
+    for name in ("department", "enabled"):
+        # A deletion hides all earlier values; an upsert without a value leaves them.
+        told = F.when(~F.col("present"), F.struct(F.lit(None).cast(rows.schema[name].dataType).alias("v")))
+        told = told.otherwise(F.when(F.col(name).isNotNull(), F.struct(F.col(name).alias("v"))))
+        rows = with_latest(rows, "account", order, told, f"_{name}")
+    return rows.select("account", *order, "present", *(F.col(f"_{n}.v").alias(n) for n in ("department", "enabled")), BLOCK)
+
+
+def account_history(directory: DataFrame, changes: DataFrame) -> DataFrame:
+    """``account, department, enabled, valid_from, valid_to``: each longest period in one state.
+
+    ``valid_from`` is null for a state that the snapshot had, ``valid_to`` for
+    one that still holds.  Of changes at one moment only their joint outcome
+    counts, and periods without the account have no row.
+    """
+    states = account_states(directory, changes)
+    last = Window.partitionBy("account", BLOCK, "changed_at").orderBy(F.desc("change_id"))
+    states = states.withColumn("_n", F.row_number().over(last)).where("_n = 1").drop("_n", "change_id")
+    states = materialize(states, "account_states")
+    state = F.struct("present", "department", "enabled")
+    before = with_latest(states, "account", ["changed_at"], state, "_before", own=False)
+    turns = before.where(~state.eqNullSafe(F.col("_before"))).drop("_before")
+    turns = materialize(turns, "account_turns")
+    ended = with_latest(turns, "account", ["changed_at"], F.col("changed_at"), "valid_to", own=False, ahead=True)
+    return ended.where("present").select("account", "department", "enabled", F.col("changed_at").alias("valid_from"), "valid_to")

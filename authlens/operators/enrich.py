@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.lines import integer_time
+from authlens.operators.directory import account_states
+from authlens.operators.feed import seconds_since_zero
+from authlens.operators.ordered import in_blocks, with_latest
 from authlens.operators.windows import with_tick
+from authlens.session import materialize
 
 
 
@@ -101,3 +105,54 @@ def marked_activity_summary(events: DataFrame, marks: DataFrame) -> DataFrame:
         F.coalesce(F.col("matched_events"), F.lit(0)).cast("long").alias("matched_events"),
         "accounts",
     )
+
+
+def enriched_events(events: DataFrame, inventory: DataFrame, directory: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every event with the site and role of both hosts and its account's state at that moment.
+
+    Adds ``src_site, src_role, dst_site, dst_role, department, enabled``, null
+    where nothing matches.  Events and directory states are put in one order by
+    account and time, and each event takes the latest state before it; this
+    order is cut into blocks of like size, so a hot account covers many tasks.
+    """
+    fields = events.columns
+    first = F.lit(-(1 << 63))
+    states = account_states(directory, changes)
+    # A change counts from the first whole second that is not before it.
+    since = F.ceil(seconds_since_zero("changed_at"))
+    points = states.select(
+        F.col("account").alias("src_user"), F.coalesce(since.cast("long"), first).alias("_t"), "changed_at", "change_id",
+        F.struct("present", "department", "enabled").alias("_state"),
+    )
+    rows = events.withColumn("_t", integer_time("time")).unionByName(points, allowMissingColumns=True)
+    # At one tick, changes come before the events that they hold for.
+    rows = rows.withColumn("_event", F.col("_state").isNull())
+    rows = in_blocks(rows, "src_user", ["_t", "_event"])
+    placed = with_latest(rows, "src_user", ["_t", "_event", "changed_at", "change_id"], F.col("_state"), "_now").where("_event")
+    known = F.col("_now.present") & F.col("_t").isNotNull()
+    out = placed.select(*fields, *(F.when(known, F.col(f"_now.{n}")).alias(n) for n in ("department", "enabled")))
+    for side in ("src", "dst"):
+        host = inventory.select(F.col("host").alias(f"{side}_host"), F.col("site").alias(f"{side}_site"), F.col("role").alias(f"{side}_role"))
+        out = out.join(host, f"{side}_host", "left")
+    return out.select(*fields, "src_site", "src_role", "dst_site", "dst_role", "department", "enabled")
+
+
+def department_peer_access(events: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per account and destination host: events, and how many colleagues of its department use that host.
+
+    ``peers`` are other accounts of the department with an event to the host,
+    ``peer_share`` their share of all other active ones (null if there are none).
+    Accounts are counted per department and host, never paired with each other.
+    """
+    used = events.groupBy(F.col("src_user").alias("account"), "dst_host").agg(F.count(F.lit(1)).alias("events"))
+    member = directory.where(F.col("department").isNotNull()).select("account", "department")
+    # Written, so that the joins below can split the rows of a department or host that many accounts share.
+    used = materialize(used.join(member, "account"), "department_access")
+    users = materialize(used.groupBy("department", "dst_host").agg(F.count(F.lit(1)).alias("_users")), "department_hosts")
+    active = materialize(used.groupBy("department").agg(F.countDistinct("account").alias("_active")), "departments")
+    peers = F.col("_users") - 1
+    return (
+        used.join(users, ["department", "dst_host"])
+        .join(active, "department")
+        .select("account", "dst_host", "department", "events", peers.alias("peers"), F.try_divide(peers, F.col("_active") - 1).alias("peer_share"))
+    )
