@@ -2,8 +2,8 @@
 
 A delivery of an event is superseded by a later delivery (greater
 ``received_at``); between deliveries received at the same instant the
-greater ``status`` wins (null lowest); anything still tied is an exact
-copy.  That rule is a maximum over a struct, so it is associative,
+greater ``status`` wins (null lowest), then the greater value in the first
+other column that differs.  That rule is a maximum over a struct, so it is associative,
 commutative and idempotent: it can be applied per batch, per partition
 or all at once with the same result, and Spark computes it with partial
 aggregation (no event's deliveries need to meet in one place before the
@@ -12,6 +12,8 @@ shuffle).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +40,15 @@ def split_valid(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return f.where(valid), f.where(~valid)
 
 
-def latest_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per ``event_id``: its latest delivery (greatest status among simultaneous ones)."""
+def latest_deliveries(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``event_id`` (within ``by``): its latest delivery.
+
+    Of simultaneous ones the greatest status counts, then the greatest value in
+    the first column, in table order, in which they differ; null is lowest.
+    """
     rest = [c for c in FEED_COLUMNS if c not in ("event_id", "received_at", "status")]
     best = F.max(F.struct("received_at", "status", *rest)).alias("_best")
-    return feed.groupBy("event_id").agg(best).select("event_id", "_best.*").select(*FEED_COLUMNS)
+    return feed.groupBy("event_id", *by).agg(best).select("event_id", "_best.*", *by).select(*FEED_COLUMNS, *by)
 
 
 def redelivery_report(feed: DataFrame) -> DataFrame:

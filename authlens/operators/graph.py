@@ -12,7 +12,7 @@ iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from authlens.session import Steps, materialize
@@ -163,3 +163,29 @@ def reachable_within(
         visited = materialize(visited.unionByName(frontier), "reach")
 
     return visited.where(F.col("node") != start).select("node", F.col("hops").cast("int").alias("hops"))
+
+
+def core_numbers(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
+    """``node, neighbours, core``: the greatest k for which each node lies in the k-core.
+
+    Every node starts with its number of neighbours and then takes, round by
+    round, the greatest k for which k of its neighbours have at least k, until
+    nothing changes (Lü et al., 2016).  A hub's neighbours are counted per value
+    before they meet, so a task sees the distinct values around a node, not its
+    neighbours.  A long chain of hosts takes a round for each two of them.
+    """
+    steps = Steps(edges.sparkSession, "cores")
+    pairs = _canonical(edges, a, b).selectExpr("inline(array(struct(hi AS node, lo AS other), struct(lo AS node, hi AS other)))")
+    pairs = materialize(pairs, "core_edges")
+    state = steps.write(pairs.groupBy("node").agg(F.count(F.lit(1)).alias("neighbours")).withColumn("core", F.col("neighbours")))
+    above = Window.partitionBy("node").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, 0)
+    while True:
+        around = pairs.join(state.select(F.col("node").alias("other"), F.col("core").alias("value")), "other")
+        around = around.groupBy("node", "value").agg(F.count(F.lit(1)).alias("n"))
+        reach = around.withColumn("k", F.least("value", F.sum("n").over(above))).groupBy("node").agg(F.max("k").alias("k"))
+        seen = Observation()
+        joined = state.join(reach, "node").observe(seen, F.count_if(F.col("k") < F.col("core")).alias("lower"))
+        state = steps.write(joined.select("node", "neighbours", F.least("k", "core").alias("core")))
+        steps.drop_older()
+        if not seen.get["lower"]:
+            return state

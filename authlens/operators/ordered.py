@@ -46,3 +46,18 @@ def with_latest(
     carried = carried.select(key, BLOCK, F.last("_edge", ignorenulls=True).over(across).alias("_far")).where("_far IS NOT NULL")
     found = rows.withColumn("_near", near).join(F.broadcast(carried), [key, BLOCK], "left")  # at most one row a block
     return found.withColumn(name, F.coalesce("_near", "_far._value")).drop("_value", "_near", "_far")
+
+
+def numbered(rows: DataFrame, order: Sequence[Column], name: str = "number") -> DataFrame:
+    """``rows`` with their place in ``order``, from 1.
+
+    Ranges of the order are numbered side by side; the sizes of the ranges
+    before each one, a number per range, say where its count starts.
+    """
+    width = fanout_width(rows.sparkSession)
+    dealt = materialize(rows.repartitionByRange(width, *order).withColumn(BLOCK, F.spark_partition_id()), "numbered_blocks")
+    sizes = dealt.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(BLOCK, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order)) + F.col("_start")
+    return dealt.join(F.broadcast(starts), BLOCK).withColumn(name, place).drop(BLOCK, "_start")

@@ -16,9 +16,10 @@ UPSERT_BATCH = dt.timedelta(days=1)
 
 _FEED_COLS = ", ".join(feed.FEED_COLUMNS)
 
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in dict.fromkeys(["received_at", "status", *feed.FEED_COLUMNS]))
 LATEST_DELIVERY_SQL = f"""SELECT {_FEED_COLS} FROM auth_feed
 WHERE time IS NOT NULL AND src_host IS NOT NULL AND dst_host IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at DESC, status DESC NULLS LAST) = 1"""
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {_TIE_ORDER}) = 1"""
 
 
 def ingest_auth_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -76,14 +77,13 @@ def auth_feed_upsert(
     """Merge the feed into a keyed table in ``received_at`` batches, then compact it."""
     root = out or output_dir(spark, "auth_feed_upsert")
     table = scratch_dir(spark, "auth_feed_upsert_batches")
-    src = read_table(spark, data_dir, "auth_feed")
-    number = F.floor(feed.seconds_since_zero() / int(batch.total_seconds()))
-    filled = sorted(r[0] for r in src.select(number).where("received_at IS NOT NULL").distinct().collect())
-    if filled:
-        for i, n in enumerate(filled):  # only batches that hold records
-            upsert_batch(table, src.where(number == n), i)
-        return compact(spark, table, f"{root}/events")
-    return feed.latest_deliveries(feed.split_valid(src)[0])
+    valid, _ = feed.split_valid(read_table(spark, data_dir, "auth_feed"))
+    # A record without an arrival time is older than any other: it goes into the first batch.
+    number = F.floor(feed.seconds_since_zero() / int(batch.total_seconds())).cast("int")
+    numbered = valid.withColumn("batch", F.coalesce(number, F.lit(-(1 << 31))))
+    # All batches are reduced side by side in one pass; each is what upsert_batch would have written for it.
+    feed.latest_deliveries(numbered, by=["batch"]).write.partitionBy("batch").parquet(table)
+    return compact(spark, table, f"{root}/events")
 
 
 AUTH_FEED_UPSERT_SQL = LATEST_DELIVERY_SQL

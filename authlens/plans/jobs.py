@@ -158,7 +158,7 @@ def relation_sweep_report(spark: SparkSession, data_dir: str, out: str | None =
     root = _out(spark, "relation_sweep_report", out)
     tuples = materialize(sweep.attribute_tuples(events_of(spark, data_dir)), "attribute_tuples")
     counts = materialize(sweep.sweep_counts(None, tuples=tuples), "sweep_counts")
-    nodes = sweep.sweep_nodes(None, tuples=tuples)
+    nodes = sweep.sweep_nodes(None, tuples=tuples, first=ROWS_PER_RELATION)
     _write_sweep_samples(counts, nodes, root, [], folders=TAGS)
     return counts
 
@@ -175,7 +175,7 @@ def windowed_sweep_report(
     by = list(WINDOW_KEYS)
     tuples = materialize(sweep.attribute_tuples(events, by=by), "window_tuples")
     counts = materialize(sweep.sweep_counts(None, by=by, tuples=tuples), "window_sweep_counts")
-    nodes = sweep.sweep_nodes(None, by=by, tuples=tuples)
+    nodes = sweep.sweep_nodes(None, by=by, tuples=tuples, first=ROWS_PER_RELATION)
     # One folder per window (combinations as columns): a folder per
     # window and combination would mean hundreds of tiny files per window.
     _write_sweep_samples(counts, nodes, root, by, folders=by)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from authlens.operators import feed
 from authlens.plans import feed as feed_plans
-from tests.conftest import sf_dir
-from tests.frames import duck
 
 COLS = feed.FEED_COLUMNS
 
@@ -67,23 +65,3 @@ def test_late_arrivals_delay(spark):
     got = feed.late_arrivals(_df(spark, rows)).collect()
     assert [r["event_id"] for r in got] == [1]
     assert got[0]["delay_seconds"] == pytest.approx(3601.5)
-
-
-@pytest.mark.parametrize("fn", [feed_plans.ingest_auth_feed, feed_plans.auth_feed_upsert])
-def test_dedupe_on_odd_tables_allows_any_tied_copy(spark, fn):
-    d = sf_dir("odd")
-    con = duck(d)
-    winners = con.sql(
-        "SELECT event_id, received_at, status FROM (" + feed_plans.LATEST_DELIVERY_SQL + ")"
-    ).df()
-    got = fn(spark, d).toPandas()
-    assert len(got) == len(winners) == got["event_id"].nunique()
-    merged = got.merge(winners, on="event_id", suffixes=("", "_w"))
-    assert (merged["received_at"] == merged["received_at_w"]).all()
-    same_status = (merged["status"] == merged["status_w"]) | (merged["status"].isna() & merged["status_w"].isna())
-    assert same_status.all()
-    con.register("got_rows", got)
-    missing = con.sql(
-        "SELECT count(*) FROM (SELECT * FROM got_rows EXCEPT SELECT * FROM auth_feed)"
-    ).fetchall()[0][0]
-    assert missing == 0

@@ -24,16 +24,9 @@ def _pairs():
 
 PAIRS = _pairs()
 
-# Queries whose result may pick any one of several tied rows; on tables
-# with such ties they are checked by tests/test_feed.py instead.
-ANY_OF_TIES = {"ingest_auth_feed", "auth_feed_upsert"}
-
-
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", PAIRS)
 def test_query_matches_sql(spark, fn, sql, sf):
-    if sf == "odd" and fn.__name__ in ANY_OF_TIES:
-        pytest.skip("tied deliveries differ; checked with ties allowed in test_feed")
     d = sf_dir(sf)
     expected = duck(d).sql(sql).df()
     assert_same_rows(fn(spark, d), expected)
