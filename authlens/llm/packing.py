@@ -20,6 +20,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from authlens.llm.batches import map_texts
 from authlens.llm.tokens import read_tokenizer
@@ -28,6 +29,9 @@ from authlens.session import materialize
 
 GROUP_PIECES = 8192
 PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern search of the fast encoder gives up on white space much longer than this.
+LONG_GAP = 100_000
+_GAP = re.compile(r"\s{2,}+")
 
 
 class Encoder:
@@ -36,6 +40,7 @@ class Encoder:
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         back = {c: b for b, c in enumerate(byte_letters())}
+        self.spec = tokenizer_json
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         vocab = spec["model"]["vocab"]
@@ -45,11 +50,18 @@ class Encoder:
         ranks = {bytes(back[c] for c in t): i for t, i in vocab.items() if t not in self.added}
         self.core = tiktoken.Encoding("ranks", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens={})
 
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        """The slower encoder, for texts that the fast one cannot split."""
+        return Tokenizer.from_str(self.spec)
+
     def encode(self, text: str | None) -> bytes:
         """Little-endian 32-bit ids of ``text``; strings of added tokens in it become those tokens."""
         if not text:
             return b""
         ids = array("I")
+        if len(text) >= LONG_GAP and any(m.end() - m.start() >= LONG_GAP for m in _GAP.finditer(text)):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
         for part in self.split_added.split(text) if self.split_added else [text]:
             if part in self.added:
                 ids.append(self.added[part])

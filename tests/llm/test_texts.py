@@ -33,6 +33,13 @@ def test_token_counts_and_ids_equal_the_library(spec):
     assert [np.frombuffer(encoder.encode(t), np.uint32).tolist() for t in texts] == want
 
 
+@pytest.mark.parametrize("gap", [" " * 3_000_000, "\n" * 1_000_000, " \n" * 200_000, " " * 99_999])
+def test_long_white_space_is_encoded_like_the_library(spec, gap):
+    text = f"before{gap}after <|endoftext|>"
+    want = Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(packing.Encoder(spec).encode(text), np.uint32).tolist() == want
+
+
 @pytest.mark.parametrize("low, high", [(1, 1024), (1, 60), (500, 700), (600, 1024)])
 def test_packing_places_every_piece_without_gaps(low, high):
     lengths = np.random.default_rng(3).integers(low, high + 1, 3000).tolist()
