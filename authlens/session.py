@@ -53,10 +53,10 @@ def _join(root: str, *parts: str) -> str:
 
 
 class Steps:
-    """Results of an iterative job's steps, written to the shared folder and read back.
+    """Results of a job's steps, written to the shared folder and read back.
 
-    ``drop_older`` deletes what this job wrote before its latest result, so
-    disk use stays at one step's size.
+    ``drop`` deletes the named results, ``drop_older`` all that this job wrote
+    before its latest one, so disk use does not add up over the steps.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -65,15 +65,20 @@ class Steps:
     def write(self, df: DataFrame) -> DataFrame:
         path = scratch_dir(self.spark, self.name)
         df.write.parquet(path)
-        self.made.append(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        result = self.spark.read.schema(df.schema).parquet(path)
+        self.made.append((path, result))
+        return result
 
-    def drop_older(self) -> None:
+    def drop(self, *results: DataFrame) -> None:
         jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        for path in self.made[:-1]:
-            old = jvm.org.apache.hadoop.fs.Path(path)
-            old.getFileSystem(conf).delete(old, True)
-        self.made = self.made[-1:]
+        for path, result in self.made:
+            if any(result is r for r in results):
+                old = jvm.org.apache.hadoop.fs.Path(path)
+                old.getFileSystem(conf).delete(old, True)
+        self.made = [m for m in self.made if not any(m[1] is r for r in results)]
+
+    def drop_older(self) -> None:
+        self.drop(*(result for _, result in self.made[:-1]))
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
