@@ -5,14 +5,17 @@
    4 values miss a pair with a chance of about 5 in a million.
 3. Inside a bucket, odd sketches are compared: bitmaps that hold, for each bit,
    whether an odd number of MinHash samples fell there.  The bits in which two
-   differ tell how many samples differ.  Clearly similar members are joined to a
-   tree, so a bucket of n copies yields n - 1 links; doubtful pairs are all kept.
-4. Every link is confirmed on the full shingle sets, then components are found.
+   differ tell how many samples differ.  The likeliest links that could join all
+   members form a tree, so a bucket of n members yields n - 1 links at most.
+4. Links are confirmed on the full shingle sets, then components are found.
+5. Where a bucket still holds several components, every pair across them that
+   the sketches don't rule out is confirmed too.  Large buckets are dealt to
+   many tasks, in blocks that meet pairwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +25,14 @@ from pyspark.sql import functions as F
 from authlens.llm.batches import map_texts, pieces
 from authlens.llm.words import mix, shingles, split_words
 from authlens.operators.graph import component_labels
-from authlens.session import materialize
+from authlens.session import Steps, materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
 BINS, BITS = 8192, 4096
 FILTER_BITS = 1 << 24
-LARGE_BUCKET = 4096
+BLOCK = 1024
 
 _random = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _random.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
@@ -91,69 +94,113 @@ def resemblance(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return near, 1 / used + 4.5 * np.sqrt(sample + np.maximum(bitmap, 0) / (4 * used**2))
 
 
-def bucket_links(ids: np.ndarray, words: np.ndarray, bands: np.ndarray, key: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links to confirm among the members of one bucket.
+def tree_links(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the sketches of one bucket into trees, the likeliest ones first.
 
-    A doubtful pair is named only in the first band in which both agree.
+    Members that no possible link joins end up in different trees.
     """
-    earlier = bands[:, : int(np.flatnonzero(bands[0] == key)[0]) if key in bands[0] else 0]
-    n, limit = len(ids), PERCENT / 100
-    group = np.arange(n)
-    left, right, doubt = [], [], []
-    for i in range(n - 1):
-        near, slack = resemblance(words[i], words[i + 1 :])
-        sure = np.flatnonzero(near >= limit + slack) + i + 1
-        maybe = np.flatnonzero(np.abs(near - limit) < slack) + i + 1
-        others, at = np.unique(group[sure], return_index=True)
-        new = others != group[i]
-        if new.any():
-            left += [i] * int(new.sum())
-            right += sure[at[new]].tolist()
-            group[np.isin(group, others)] = group[i]
-        doubt.append((i, maybe))
-    for i, maybe in doubt:
-        maybe = maybe[group[maybe] != group[i]]
-        maybe = maybe[~(earlier[maybe] == earlier[i]).any(1)]
-        left += [i] * len(maybe)
-        right += maybe.tolist()
-    return ids[left], ids[right]
-
-
-def _find_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within buckets, whose rows arrive one after another."""
-
-    def solve(table: pa.Table) -> pa.RecordBatch:
-        key, ids = table["key"].to_numpy(), table["node"].to_numpy()
-        words = np.frombuffer(b"".join(table["odd"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
-        bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        first = np.flatnonzero(np.diff(key, prepend=key[0] - 1))
-        size = np.diff(first, append=len(key))
-        pair = first[size == 2]
-        near, slack = resemblance(words[pair], words[pair + 1])
-        pair = pair[near >= PERCENT / 100 - slack]
-        links = [(ids[pair], ids[pair + 1])]
-        links += [
-            bucket_links(ids[a : a + n], words[a : a + n], bands[a : a + n], key[a])
-            for a, n in zip(first[size > 2], size[size > 2])
-        ]
-        a, b = (np.concatenate(x) for x in zip(*links))
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
+    limit = PERCENT / 100
+    rest = np.arange(1, len(words))
+    best, parent = np.full(len(rest), -1.0), np.zeros(len(rest), dtype=np.int64)
+    at, left, right = 0, [], []
+    while len(rest):
+        near, slack = resemblance(words[at], words[rest])
+        score = np.where(near >= limit + slack, 2.0, np.where(near >= limit - slack, near, -1.0))
+        better = score > best
+        best[better], parent[better] = score[better], at
+        k = int(best.argmax())
+        at = int(rest[k])
+        if best[k] >= 0:
+            left.append(parent[k])
+            right.append(at)
+        rest, best, parent = (np.delete(x, k) for x in (rest, best, parent))
+    return np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
+
+
+def cross_links(words: np.ndarray, bands: np.ndarray, key: int, block: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Possible links between members of different components, and of different blocks if there are several.
+
+    A pair is named only in the first band in which both agree.
+    """
+    earlier = bands[:, : int(np.flatnonzero(bands[0] == key)[0])]
+    between = block.min() != block.max()
+    left, right = [], []
+    for i in range(len(words) - 1):
+        other = label[i + 1 :] != label[i]
+        if between:
+            other &= block[i + 1 :] != block[i]
+        other = np.flatnonzero(other) + i + 1
+        if not len(other):
             continue
-        key = batch.column("key").to_numpy()
-        last = int(np.searchsorted(key, key[-1]))  # the last bucket may go on in the next batch
-        if last:
-            yield solve(pa.Table.from_batches([*held, batch.slice(0, last)]))
-            held = []
-        elif held and held[0].column("key")[0].as_py() != key[0]:
-            yield solve(pa.Table.from_batches(held))
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield solve(pa.Table.from_batches(held))
+        near, slack = resemblance(words[i], words[other])
+        other = other[near >= PERCENT / 100 - slack]
+        other = other[~(earlier[other] == earlier[i]).any(1)]
+        left += [i] * len(other)
+        right += other.tolist()
+    return np.array(left, dtype=np.int64), np.array(right, dtype=np.int64)
+
+
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["odd"].to_pylist()), dtype=np.uint64).reshape(len(table), -1)
+
+
+def _link_batch(ids: np.ndarray, links: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    a, b = (ids[np.concatenate(x)] for x in zip(*links))
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
+def _first_links(table: pa.Table, first: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+    """Trees of links within the cells that start at rows ``first``."""
+    words = _sketches(table)
+    pair = first[size == 2]
+    near, slack = resemblance(words[pair], words[pair + 1])
+    pair = pair[near >= PERCENT / 100 - slack]
+    links = [(pair, pair + 1)]
+    for a, n in zip(first[size > 2], size[size > 2]):
+        left, right = tree_links(words[a : a + n])
+        links.append((left + a, right + a))
+    return _link_batch(table["node"].to_numpy(), links)
+
+
+def _other_links(table: pa.Table, first: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+    """All possible links across components within the cells that start at rows ``first``."""
+    words = _sketches(table)
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    key, block, label = (table[c].to_numpy() for c in ("key", "block", "label"))
+    links = [(first[:0], first[:0])]
+    for a, n in zip(first, size):
+        part = slice(a, a + n)
+        left, right = cross_links(words[part], bands[part], key[a], block[part], label[part])
+        links.append((left + a, right + a))
+    return _link_batch(table["node"].to_numpy(), links)
+
+
+def _by_cell(members: DataFrame, solve: Callable[[pa.Table, np.ndarray, np.ndarray], pa.RecordBatch]) -> DataFrame:
+    """Distinct links ``a, b`` that ``solve`` finds among the rows of each ``cell``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def whole(cells: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(cells)
+            cell = table["cell"].to_numpy()
+            first = np.concatenate([[0], np.flatnonzero(np.diff(cell)) + 1])
+            return solve(table, first, np.diff(first, append=len(cell)))
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            cell = batch.column("cell").to_numpy()
+            last = int(np.searchsorted(cell, cell[-1]))  # the last cell may go on in the next batch
+            if held and (last or held[0].column("cell")[0].as_py() != cell[0]):
+                yield whole([*held, batch.slice(0, last)])
+                held = []
+            elif last:
+                yield whole([batch.slice(0, last)])
+            held.append(batch.slice(last))
+        if held:
+            yield whole(held)
+
+    return members.repartition("cell").sortWithinPartitions("cell", "node").mapInArrow(run, "a long, b long").distinct()
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,23 +243,59 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return place.mapInArrow(shingle, "doc_id long, shingles binary").join(wanted, "doc_id", "left_semi")
 
 
+def _confirmed(steps: Steps, docs: DataFrame, links: DataFrame) -> DataFrame:
+    """Those of ``links`` whose documents are similar enough."""
+    sets = steps.write(_sets_of(docs, links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
+    pairs = links.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    found = steps.write(pairs.select("a", "b", "set_a", "set_b").mapInArrow(_similar, "a long, b long").distinct())
+    steps.drop(sets)
+    return found
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """``members`` of buckets with several components, dealt to cells where all pairs across components meet.
+
+    The largest component of a bucket needs no pairs of its own.  It and the
+    rest are cut into blocks; each block of the rest meets every block.
+    """
+    counts = members.groupBy("key", "label").agg(F.count("node").alias("n")).groupBy("key")
+    counts = counts.agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main"))
+    counts = counts.where("n > 2 AND main.n < n")  # the first links settle buckets of two
+    counts = counts.select(
+        "key",
+        F.col("main.label").alias("main"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("others"),
+        F.ceil(F.col("main.n") / BLOCK).alias("mains"),
+    )
+    is_main = F.col("label") == F.col("main")
+    mixed = F.xxhash64("node")
+    block = F.when(is_main, F.col("others") + F.pmod(mixed, "mains")).otherwise(F.pmod(mixed, "others"))
+    met = F.sequence(F.lit(0).cast("long"), F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains")))
+    dealt = members.join(counts, "key").withColumn("block", block).withColumn("other", F.explode(met))
+    cell = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.select(cell.alias("cell"), "key", "node", "block", "label")
+
+
 def similar_pairs(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Confirmed links ``a, b`` between classes; enough of them to connect every group."""
+    steps = Steps(docs.sparkSession, "similar_documents")
     buckets = classes.select("node", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").count().where("count > 1")
-    member = buckets.join(shared, "key").join(classes, "node")
-    # Members of a very large bucket meet where a second band agrees too.
-    keys = F.when(
-        F.col("count") > LARGE_BUCKET,
-        F.transform(F.array_remove("bands", F.col("key")), lambda other: F.xxhash64(F.col("key"), other)),
-    ).otherwise(F.array("key"))
-    member = member.select(F.explode(keys).alias("key"), "node", "odd", "bands")
-    links = materialize(
-        member.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_find_links, "a long, b long").distinct(), "links"
-    )
-    sets = materialize(_sets_of(docs, links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "shingle_sets")
-    pairs = links.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return pairs.select("a", "b", "set_a", "set_b").mapInArrow(_similar, "a long, b long").distinct()
+    shared = buckets.groupBy("key").agg(F.count("node").alias("n"), F.min("node").alias("head")).where("n > 1")
+    members = steps.write(buckets.join(shared, "key"))
+    # The head of a large bucket joins each of its blocks.
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.array(F.pmod(F.xxhash64("node"), blocks))
+    dealt = F.when(F.col("node") == F.col("head"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own)
+    dealt = members.select("node", "key", F.explode(dealt).alias("block")).select("node", F.xxhash64("key", "block").alias("cell"))
+    tried = steps.write(_by_cell(dealt.join(classes.select("node", "odd"), "node"), _first_links))
+    links = _confirmed(steps, docs, tried)
+    label = component_labels(links, "a", "b")
+    members = members.select("key", "node").join(label, "node", "left").select("key", "node", F.coalesce("component", "node").alias("label"))
+    cells = _cells(steps.write(members)).join(classes, "node")
+    more = steps.write(_by_cell(cells, _other_links).join(tried, ["a", "b"], "left_anti"))
+    if not more.isEmpty():
+        links = links.unionByName(_confirmed(steps, docs, more))
+    return links
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
