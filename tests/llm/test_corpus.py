@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from authlens.llm import fingerprints, secrets
+from authlens.llm import near_duplicates as near
 from authlens.llm.decontamination import leaked_items
 from authlens.llm.lines import drop_repeated_lines
 from authlens.llm.near_duplicates import near_duplicates
@@ -125,3 +126,36 @@ def test_every_long_run_of_a_word_is_a_candidate(spark):
         (1, "AKfedcba9876543210"): 'ghp_0123456789abcdefXYZ","id":"short","api_key":"',
         (2, "0123456789abcdef"): "key: ",
     }
+
+
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
+    """Groups around the threshold, with buckets cut into many blocks."""
+    monkeypatch.setattr(near, "BLOCK", 16)
+    rng = random.Random(11)
+    texts = []
+    for _ in range(4):
+        base = _text(rng, 120).split()
+        for _ in range(90):
+            words = list(base)
+            for k in rng.sample(range(120), rng.randint(0, 5)):
+                words[k] = f"w{rng.randint(0, 999)}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    first = list(range(len(texts)))
+    for i, p in enumerate(sets):
+        for j in range(i):
+            if first[i] != first[j] and 100 * len(p & sets[j]) >= 75 * len(p | sets[j]):
+                low, high = sorted((first[i], first[j]))
+                first = [low if f == high else f for f in first]
+    docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
+    assert got == {i: (len(sets[i]), f) for i, f in enumerate(first)}
+
+
+def test_repeated_lines_with_clashing_columns(spark):
+    line = "this line stands in two documents"
+    docs = spark.createDataFrame([(1, line, 7, 8, 9), (2, line, 7, 8, 9)], "doc_id long, text string, row long, n_removed int, gone long")
+    got = drop_repeated_lines(docs)
+    assert got.columns == ["doc_id", "text", "row", "gone", "n_lines", "n_removed"]
+    assert sorted(map(tuple, got.collect())) == [(1, line, 7, 9, 1, 0), (2, "", 7, 9, 1, 1)]
