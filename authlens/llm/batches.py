@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 PIECE_BYTES = 1 << 20
+FILTER_BITS = 1 << 24
 
 
 def pieces(batch: pa.RecordBatch, column: int, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -56,3 +58,25 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays([*kept, *new], names=names)
 
     return docs.select(*keep, F.col(text).cast("string").alias("_text")).mapInArrow(run, schema)
+
+
+def hash_filter(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for numpy arrays: whether each value may be in the one column of ``hashes``, 64-bit hash values.
+
+    It rests on a bitmap of fixed size, so others pass too, the more the longer
+    the column; a join settles those.  It spares a shuffle most other rows.
+    """
+    slot = F.pmod(F.col(hashes.columns[0]), F.lit(FILTER_BITS))
+    parts = hashes.groupBy(F.bitmap_bucket_number(slot).alias("part"))
+    parts = parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS // (1 << 15) + 1, 1 << 12), dtype=np.uint8)  # slot 0 has part 0, others count from part 1
+    for row in parts:
+        bits[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
+    sent = hashes.sparkSession.sparkContext.broadcast(bits)
+
+    def may_hold(values: np.ndarray) -> np.ndarray:
+        slot = values & (FILTER_BITS - 1)
+        part, bit = np.where(slot > 0, 1 + (slot - 1) // (1 << 15), 0), np.where(slot > 0, (slot - 1) % (1 << 15), 0)
+        return (sent.value[part, bit >> 3] >> (bit & 7) & 1).astype(bool)
+
+    return may_hold

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authlens.llm.batches import pieces
+from authlens.llm.batches import hash_filter, pieces
 from authlens.llm.columns import once
 from authlens.llm.words import mix
 from authlens.operators.graph import component_labels
@@ -88,7 +88,8 @@ def resemblance(left: list[str], right: list[str]) -> np.ndarray:
     for lines in (left, right):
         hashes, first = line_shingles(lines)
         row = np.repeat(np.arange(n, dtype=np.uint64), np.diff(first, append=len(hashes)))
-        sets.append(np.unique(row << np.uint64(44) | hashes >> np.uint64(20)))
+        marked = np.sort(row << np.uint64(44) | hashes >> np.uint64(20))
+        sets.append(marked[np.concatenate([[True], marked[1:] != marked[:-1]])])
     every = np.sort(np.concatenate(sets))
     count = lambda marked: np.bincount((marked >> np.uint64(44)).astype(np.int64), minlength=n)
     shared = count(every[1:][every[1:] == every[:-1]])
@@ -127,11 +128,34 @@ def _buckets(steps: Steps, signed: DataFrame) -> DataFrame:
     placed = signed.select("node", F.explode("bands").alias("key"))
     shared = placed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = steps.write(shared.select("key"))
+    is_shared = hash_filter(shared)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(1).flatten().to_numpy()
+            nodes = np.repeat(batch.column(0).to_numpy(), BANDS)
+            some = is_shared(keys)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(nodes[some])], names=["key", "node"])
+
+    placed = signed.select("node", "bands").mapInArrow(place, "key long, node long")
     buckets = steps.write(placed.join(shared, "key").select("key", "node").distinct())
     steps.drop(shared)
     return buckets
 
 
+def _lines_of(steps: Steps, lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, line`` of the lines in ``nodes``, once each."""
+    nodes = steps.write(nodes.distinct())
+    is_wanted = hash_filter(nodes)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_wanted(batch.column(0).to_numpy())))
+
+    some = lines.mapInArrow(choose, lines.schema).join(nodes, "node", "left_semi")
+    return steps.write(some.groupBy("node").agg(F.first("line").alias("line")))
+
+
 def line_groups(steps: Steps, signed: DataFrame, lines: DataFrame) -> DataFrame:
     """``node, component`` of the lines that are linked with another.
 
@@ -146,8 +170,7 @@ def line_groups(steps: Steps, signed: DataFrame, lines: DataFrame) -> DataFrame:
     links join them anyway.
     """
     left = _buckets(steps, signed)
-    lines = lines.join(left.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
-    lines = steps.write(lines)
+    lines = _lines_of(steps, lines, left.select("node"))
     pair = (F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
     large = F.col("n") > SMALL_BUCKET
     linked = F.col("alike") >= SIMILARITY
