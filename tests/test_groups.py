@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from authlens.operators import groups, sweep
 from authlens.operators.groups import Grouping
 from tests.test_plans import plan
@@ -34,3 +36,11 @@ def test_relations_are_not_shuffled(spark):
     events = spark.createDataFrame([tuple("abcdefgh")], ", ".join(f"{c} string" for c in sweep.ATTRIBUTES))
     after_last_shuffle = plan(sweep.sweep_counts(events)).split("Exchange")[0]
     assert after_last_shuffle.count("HashAggregate") == 2 and "Generate" in after_last_shuffle
+
+
+def test_texts_of_a_shuffled_row_are_packed_into_one(spark):
+    # Made-up texts, with the signs that part and mark the packed ones.
+    texts = ["a", None, "", "\0", "\1", "\1n", "\1b\0\1a", "é-b", None]
+    df = spark.createDataFrame([tuple(texts)], ", ".join(f"c{i} string" for i in range(len(texts))))
+    packed = df.select(groups._packed([F.col(c) for c in df.columns]).alias("packed"))
+    assert packed.select(groups._unpacked("packed")).first()[0] == texts
