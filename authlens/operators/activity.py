@@ -42,29 +42,38 @@ def top_accesses_per_window(events: DataFrame, width: int, k: int = 10) -> DataF
 def sliding_access_counts(events: DataFrame, width: int, step: int) -> DataFrame:
     """Access counts in windows ``[b, b+width)`` for every multiple ``b`` of ``step``.
 
-    Events are first counted per (step slot, key); each slot count then
-    contributes to the ``width/step`` windows covering it, so the fan-out
-    applies to aggregated slots, not to raw events.
+    Events are first counted per (step slot, key).  A slot's events enter the
+    windows of ``width/step`` starts in a row, so a key's count only changes at
+    the first of them and after the last; between changes it is repeated.  So a
+    task holds two rows a slot, not one per window.
     """
     w, s = check_width(width), check_width(step, "step")
     if w % s != 0 or w < s:
         raise ValueError("width must be a multiple of step and >= step")
-    per = w // s
     slots = (
         with_tick(_accesses(events))
         .withColumn("_slot", tumbling_start("_t", s))
+        .where(F.col("_slot").isNotNull())
         .groupBy("_slot", "access")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    spread = slots.select(
-        "access", "_n", "_slot", F.explode(F.sequence(F.lit(0), F.lit(per - 1))).alias("_j")
-    ).withColumn("window_start", F.try_subtract("_slot", F.col("_j") * s))
-    return (
-        spread.where(F.col("window_start") <= LAST_TICK - w)
-        .groupBy("window_start", "access")
-        .agg(F.sum("_n").alias("count"))
-        .select("window_start", (F.col("window_start") + w).alias("window_end"), "access", "count")
-    )
+    first, last = -((LAST_TICK + 1) // s) * s, (LAST_TICK - w) // s * s  # starts of windows within BIGINT
+    enter = F.coalesce(F.try_subtract("_slot", F.lit(w - s)), F.lit(first))
+    leave = F.try_add("_slot", F.lit(s))  # null: never
+    changes = F.array(F.struct(enter.alias("_at"), F.col("_n").alias("_more")), F.struct(leave.alias("_at"), (-F.col("_n")).alias("_more")))
+    by_start = Window.partitionBy("access").orderBy("_at")
+    runs = slots.select("access", F.inline(changes)).where(F.col("_at") <= last)
+    runs = runs.select(
+        "access",
+        "_at",
+        F.sum("_more").over(by_start).alias("count"),  # rows of equal start count together
+        F.lead("_at").over(by_start).alias("_next"),
+    )
+    until = F.when(F.col("_next").isNull(), last).when(F.col("_next") > F.col("_at"), F.col("_next") - s)
+    runs = runs.withColumn("_until", until)
+    runs = runs.where((F.col("count") > 0) & (F.col("_until") >= F.col("_at")))
+    starts = F.explode(F.sequence("_at", "_until", F.lit(s).cast("long"))).alias("window_start")
+    return runs.select("access", "count", starts).select("window_start", (F.col("window_start") + w).alias("window_end"), "access", "count")
 
 
 def user_host_fanout(events: DataFrame) -> DataFrame:

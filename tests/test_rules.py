@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from authlens.operators import access as acc
 from authlens.operators import activity, ingest, relations, reports, sweep, windows
+from tests.test_plans import plan
 
 # Made-up log lines for the test (accounts, hosts and times are invented).
 GOLDEN = [
@@ -172,3 +173,21 @@ def test_pair_counts_and_nodes_small(spark):
     assert pc.agg(F.sum("count")).first()[0] == 8
     nodes = relations.node_list(pc)
     assert nodes.count() == pc.select("entity").distinct().count() + pc.select("pair").distinct().count()
+
+
+def test_sliding_windows_equal_a_count_of_each(spark):
+    top = (1 << 63) - 1
+    ticks = [-top - 1, -top, -7, -1, 0, 0, 3, 5, 6, 20, 21, 29, top - 9, top]  # made-up times
+    ev = events(spark, [f"{t},u{i % 2},u,a,b,k,n,o,s" for i, t in enumerate(ticks)])
+    width, step, want = 6, 2, {}
+    for i, t in enumerate(ticks):
+        for k in range(width // step):
+            start = (t // step - k) * step
+            if -top - 1 <= start <= top - width:
+                key = (start, start + width, f"[u{i % 2}-a]")
+                want[key] = want.get(key, 0) + 1
+    found = activity.sliding_access_counts(ev, width, step)
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(want) and {r[:3]: r[3] for r in got} == want
+    # Windows are listed last: no task gathers a row per event and window.
+    assert "HashAggregate" not in plan(found).split("Generate")[0]
