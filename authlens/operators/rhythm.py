@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authlens.functions.lines import integer_time
+from authlens.operators.groups import fanout_width
+from authlens.session import materialize
 
 PERIODS = (900, 1800, 3600, 7200, 14400, 21600, 43200, 86400)
 DAY = 86_400
+TASK_TIMES = 250_000
 
 
 def _floor(t: Column, width: int) -> Column:
@@ -43,6 +46,10 @@ def periodic_connections(
     slot = math.gcd(*periods)
     ticks = events.select(F.col("src_user").alias("account"), "dst_host", integer_time("time").alias("t"))
     ticks = ticks.where(F.col("t").isNotNull()).distinct().withColumn("slot", _floor(F.col("t"), slot))
+    ticks = materialize(ticks, "connection_times")
+    # The sums of a slot take much more room than its times, so tasks get a set number of times each.
+    width = max(fanout_width(events.sparkSession), ticks.count() // TASK_TIMES)
+    ticks = ticks.repartition(width, "account", "dst_host", "slot")
     sums = [F.count(F.lit(1)).alias("n")]
     for i, p in enumerate(periods):
         angle = F.pmod("t", F.lit(int(p))) * (2 * math.pi / p)

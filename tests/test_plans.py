@@ -1,6 +1,9 @@
 """Plan shape: no Python evaluation, filters and columns pushed into the scan, one scan per sweep."""
 
-from authlens.plans import activity, core, sweeps
+import re
+
+from authlens.operators import rhythm
+from authlens.plans import activity, core, investigations, sweeps
 from tests.conftest import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -32,3 +35,10 @@ def test_sweep_scans_log_once_and_no_cartesian(spark):
 def test_inventory_join_reads_only_needed_columns(spark):
     p = plan(activity.access_counts_by_site(spark, sf_dir("sf0.001")))
     assert "ReadSchema: struct<host:string,site:string,role:string>" in p
+
+
+def test_times_of_connections_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(rhythm, "TASK_TIMES", 10)
+    p = plan(investigations.periodic_connections(spark, sf_dir("sf0.001")))
+    parts = [int(n) for n in re.findall(r"dst_host#\d+, slot#\d+L, (\d+)\), REPARTITION_BY_NUM", p)]
+    assert parts and parts[0] > 100
