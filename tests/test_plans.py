@@ -37,6 +37,10 @@ def test_inventory_join_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<host:string,site:string,role:string>" in p
 
 
+def test_node_lists_shuffle_no_events(spark):
+    assert plan(sweeps.sweep_nodes(spark, sf_dir("sf0.001"))).count("Exchange") == 1  # of distinct nodes
+
+
 def test_times_of_connections_are_dealt_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(rhythm, "TASK_TIMES", 10)
     p = plan(investigations.periodic_connections(spark, sf_dir("sf0.001")))
