@@ -3,7 +3,7 @@
 import re
 
 from authlens.operators import rhythm
-from authlens.plans import activity, core, investigations, sweeps
+from authlens.plans import activity, core, investigations, sketches, sweeps
 from tests.conftest import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -41,6 +41,11 @@ def test_node_lists_shuffle_no_events(spark):
     assert plan(sweeps.sweep_nodes(spark, sf_dir("sf0.001"))).count("Exchange") == 1  # of distinct nodes
 
 
+def test_row_estimates_shuffle_no_events(spark):
+    estimates = plan(sketches.approx_sweep_distinct_rows(spark, sf_dir("sf0.001")))
+    assert estimates.count("Exchange") == 1 and estimates.count("Generate") == 1  # of sketches, and their names
+
+
 def test_times_of_connections_are_dealt_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(rhythm, "TASK_TIMES", 10)
     p = plan(investigations.periodic_connections(spark, sf_dir("sf0.001")))
