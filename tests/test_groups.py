@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from authlens.operators import groups, sweep
+from authlens.operators import groups, sweep, turnover
 from authlens.operators.groups import Grouping
 from tests.test_plans import plan
 
@@ -38,6 +38,18 @@ def test_relations_are_not_shuffled(spark):
     assert after_last_shuffle.count("HashAggregate") == 2 and "Generate" in after_last_shuffle
 
 
+def test_windows_of_a_relation_are_compared_without_a_shuffle_of_relations(spark):
+    of = lambda time, host: (str(time), "a", "b", host, *"defgh")
+    rows = [of(1, "x-y"), of(2, "x-y"), of(11, "x-y"), of(12, "z"), of(31, "z"), of(-5, "z")]
+    events = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ("time", *sweep.ATTRIBUTES)))
+    found = turnover.relation_turnover(events, 10)
+    # One deals the events, one adds up the marks of each window and combination.
+    assert plan(found).count("Exchange") == 2
+    with_host = found.where("entity_col = 'src_host' AND left_col = 'src_user' AND right_col = 'dst_user'")
+    got = sorted(tuple(r) for r in with_host.select("window_start", "window_end", "kept", "new", "gone").collect())
+    assert got == [(-10, 0, 0, 1, 0), (0, 10, 0, 1, 1), (10, 20, 1, 1, 0), (30, 40, 0, 1, 0)]
+
+
 def test_texts_of_a_shuffled_row_are_packed_into_one(spark):
     # Made-up texts, with the signs that part and mark the packed ones.
     texts = ["a", None, "", "\0", "\1", "\1n", "\1b\0\1a", "é-b", None]
