@@ -32,6 +32,13 @@ def test_labels_nulls_and_large_values(spark):
     assert len(got) == len(want) and {r[:-1]: r[-1] for r in got} == want
 
 
+def test_groups_of_frequent_values_are_sent_once(spark):
+    df = spark.createDataFrame([("a", "b", "c", "d", 1)] * 600, "p string, q string, r string, s string, _n long")
+    got = groups.count_groups(df, COLUMNS, GROUPINGS)
+    assert [r["count"] for r in got.collect()] == [600] * len(GROUPINGS)
+    assert "Union" in plan(got).split("Exchange")[0]  # beside what is sent, not among it
+
+
 def test_relations_are_not_shuffled(spark):
     events = spark.createDataFrame([tuple("abcdefgh")], ", ".join(f"{c} string" for c in sweep.ATTRIBUTES))
     after_last_shuffle = plan(sweep.sweep_counts(events)).split("Exchange")[0]
