@@ -32,6 +32,15 @@ def test_labels_nulls_and_large_values(spark):
     assert len(got) == len(want) and {r[:-1]: r[-1] for r in got} == want
 
 
+def test_values_frequent_in_no_window_are_counted_where_they_are_sent(spark, monkeypatch):
+    stored, keep = [], groups.materialize
+    monkeypatch.setattr(groups, "materialize", lambda df, name: stored.append(keep(df, name)) or stored[-1])
+    df = spark.createDataFrame([(w, "a", "b", "c", "d", 1) for w in range(600)], "w long, p string, q string, r string, s string, _n long")
+    got = groups.count_groups(df, COLUMNS, GROUPINGS, by=["w"])
+    assert got.count() == 600 * len(GROUPINGS) and got.where("count != 1").isEmpty()
+    assert [s.count() for s in stored] == [0]
+
+
 def test_groups_of_frequent_values_are_sent_once(spark):
     df = spark.createDataFrame([("a", "b", "c", "d", 1)] * 600, "p string, q string, r string, s string, _n long")
     got = groups.count_groups(df, COLUMNS, GROUPINGS)
